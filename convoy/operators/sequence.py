@@ -26,10 +26,14 @@ def with_previous(df: DataFrame, key: str, order_by: list[str], value: str, out:
     w = Window.partitionBy(key, "_bucket").orderBy(*order_by)
     x = (x.withColumn("_lag", F.lag(value).over(w))
          .withColumn("_first", F.row_number().over(w) == 1))
-    order_struct = F.struct(*[F.col(c) for c in order_by])
+    # The last value of each bucket. When the value is the ordering column
+    # itself its maximum is the last value, a hash aggregate; otherwise
+    # max_by over the full ordering is needed.
+    last = (F.max(value) if value == order_by[0]
+            else F.max_by(value, F.struct(*[F.col(c) for c in order_by])))
     # One row per (key, bucket): the last value of each bucket, and the last
     # value of the bucket before it (a window over the small table).
-    edges = (x.groupBy(key, "_bucket").agg(F.max_by(value, order_struct).alias("_last"))
+    edges = (x.groupBy(key, "_bucket").agg(last.alias("_last"))
              .withColumn("_carry", F.lag("_last").over(
                  Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_first())))
              .select(key, "_bucket", "_carry"))
