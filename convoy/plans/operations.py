@@ -498,3 +498,79 @@ UNION ALL
 SELECT shipment_id, 'open_with_end' FROM shipments_d
   WHERE {status_case('status')} IN ('Pending', 'In Transit') AND end_date IS NOT NULL
 """
+
+
+# --- vehicle_utilisation_by_week ----------------------------------------------------
+
+def vehicle_utilisation_by_week(shipments: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per vehicle and week (weeks start on Monday): trips started, delivered
+    kilometres, days with a trip start, and the week's remaining idle days."""
+    dated = (shipments.where(F.col("start_date").isNotNull())
+             .withColumn("week_start", F.to_date(F.date_trunc("week", "start_date")))
+             .withColumn("delivered", (N.shipment_status("status") == DELIVERED).cast("int")))
+    per_route = (dated.groupBy("vehicle_id", "week_start", "route_id")
+                 .agg(F.count(F.lit(1)).alias("trips"), F.sum("delivered").alias("delivered")))
+    km = (per_route.join(routes.select("route_id", "distance_km"), "route_id", "left")
+          .groupBy("vehicle_id", "week_start")
+          .agg(F.sum("trips").cast("bigint").alias("trips"),
+               money_zero(F.sum(F.col("delivered") * F.col("distance_km"))).alias("delivered_km")))
+    days = (dated.groupBy("vehicle_id", "week_start")
+            .agg(F.count_distinct(calendar_day("start_date")).alias("active_days")))
+    return (km.join(days, ["vehicle_id", "week_start"])
+            .withColumn("idle_days", (F.lit(7) - F.col("active_days")).cast("bigint")))
+
+
+def vehicle_utilisation_by_week_job(spark: SparkSession, base: str) -> DataFrame:
+    t = FleetTables(spark, base)
+    return vehicle_utilisation_by_week(t.shipments, t.routes)
+
+
+VEHICLE_UTILISATION_BY_WEEK_SQL = f"""
+WITH {DISTINCT_FACTS},
+d AS (SELECT s.vehicle_id, CAST(date_trunc('week', s.start_date) AS DATE) AS week_start, s.start_date,
+        CASE WHEN {status_case('s.status')} = 'Delivered' THEN r.distance_km END AS km
+      FROM shipments_d s LEFT JOIN routes r ON r.route_id = s.route_id WHERE s.start_date IS NOT NULL)
+SELECT vehicle_id, week_start, COUNT(*) AS trips, CAST(COALESCE(SUM(km), 0) AS DECIMAL(20,2)) AS delivered_km,
+  COUNT(DISTINCT CAST(start_date AS DATE)) AS active_days, 7 - COUNT(DISTINCT CAST(start_date AS DATE)) AS idle_days
+FROM d GROUP BY 1, 2
+"""
+
+
+# --- route_on_time_rate -------------------------------------------------------------
+
+ON_TIME_HOURS = 48
+
+
+def route_on_time_rate(routes: DataFrame, shipments: DataFrame, hours: int = ON_TIME_HOURS) -> DataFrame:
+    """Per route: delivered trips with both dates (end not before start), how
+    many finished within ``hours`` of their start, and that share."""
+    micros = F.unix_micros(F.col("end_date").cast("timestamp")) - \
+        F.unix_micros(F.col("start_date").cast("timestamp"))
+    done = (_delivered(shipments)
+            .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                   & (F.col("end_date") >= F.col("start_date")))
+            .groupBy("route_id")
+            .agg(F.count(F.lit(1)).alias("delivered"),
+                 F.count(F.when(micros <= F.lit(hours * 3_600_000_000), F.lit(1))).alias("on_time")))
+    out = routes.select("route_id").join(done, "route_id", "left").fillna(0, ["delivered", "on_time"])
+    return out.select("route_id", F.col("delivered").cast("bigint").alias("delivered"),
+                      F.col("on_time").cast("bigint").alias("on_time"),
+                      F.when(F.col("delivered") > 0, F.col("on_time").cast("double") / F.col("delivered"))
+                      .alias("on_time_rate"))
+
+
+def route_on_time_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    t = FleetTables(spark, base)
+    return route_on_time_rate(t.routes, t.shipments)
+
+
+ROUTE_ON_TIME_RATE_SQL = f"""
+WITH {DISTINCT_FACTS},
+d AS (SELECT route_id, COUNT(*) AS delivered,
+        COUNT(*) FILTER (WHERE epoch_us(end_date) - epoch_us(start_date) <= 172800000000) AS on_time
+      FROM shipments_d WHERE {status_case('status')} = 'Delivered' AND start_date IS NOT NULL
+        AND end_date IS NOT NULL AND end_date >= start_date GROUP BY 1)
+SELECT r.route_id, COALESCE(d.delivered, 0) AS delivered, COALESCE(d.on_time, 0) AS on_time,
+  CASE WHEN COALESCE(d.delivered, 0) > 0 THEN CAST(d.on_time AS DOUBLE) / d.delivered END AS on_time_rate
+FROM routes r LEFT JOIN d ON d.route_id = r.route_id
+"""

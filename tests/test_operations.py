@@ -23,6 +23,8 @@ CASES = [
     (ops.driver_vehicle_pairs_job, ops.DRIVER_VEHICLE_PAIRS_SQL, False),
     (ops.driver_first_last_trip_job, ops.DRIVER_FIRST_LAST_TRIP_SQL, False),
     (ops.shipment_date_anomalies_job, ops.SHIPMENT_DATE_ANOMALIES_SQL, False),
+    (ops.vehicle_utilisation_by_week_job, ops.VEHICLE_UTILISATION_BY_WEEK_SQL, False),
+    (ops.route_on_time_rate_job, ops.ROUTE_ON_TIME_RATE_SQL, False),
 ]
 
 
