@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL kept beside each job.
+"""Shared pieces of the DuckDB SQL kept beside each job.
 
-The reference SQL is written for DuckDB over the raw tables registered as
+The SQL is written for DuckDB over the raw tables registered as
 views under their own names, and states independently what a job returns.
 """
 

@@ -19,6 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf, job, sql, ordered):
+def test_matches_duckdb_sql(spark, duck, sf, job, sql, ordered):
     base = data_dir(sf)
     assert_same_rows(job(spark, base), duck(base), sql, ordered=ordered)

@@ -12,7 +12,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf, job, sql):
+def test_matches_duckdb_sql(spark, duck, sf, job, sql):
     base = data_dir(sf)
     assert_same_rows(job(spark, base), duck(base), sql)
 
