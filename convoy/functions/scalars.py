@@ -70,3 +70,21 @@ def hours_between(end: str | Column, start: str | Column) -> Column:
     micros = (F.unix_micros(F.to_timestamp(_as_col(end)))
               - F.unix_micros(F.to_timestamp(_as_col(start))))
     return micros.cast("double") / F.lit(3_600_000_000.0)
+
+
+def filtered_sum(c: str | Column, cond: Column, distinct: bool = False) -> Column:
+    """SUM(x) FILTER (WHERE cond), or SUM(DISTINCT x) FILTER (WHERE cond)."""
+    picked = F.when(cond, _as_col(c))
+    return F.sum_distinct(picked) if distinct else F.sum(picked)
+
+
+def row_count() -> Column:
+    """COUNT(*) as an aggregate."""
+    return F.count(F.lit(1)).alias("row_count")
+
+
+def cast_values(c: str | Column, dtype: str, strict: bool = False) -> Column:
+    """CAST(x AS type): text to integer, integer to text, date text to
+    timestamp. Unparseable values become NULL unless ``strict``."""
+    col = _as_col(c)
+    return col.cast(dtype) if strict else col.try_cast(dtype)

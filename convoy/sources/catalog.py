@@ -42,3 +42,10 @@ def append_rows(target: DataFrame, rows: DataFrame, defaults: dict[str, Column]
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def named_view(df: DataFrame, name: str) -> DataFrame:
+    """CREATE OR REPLACE VIEW: the query stays lazy and is planned afresh
+    each time the view is read (``spark.table(name)`` or SQL)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -35,3 +35,21 @@ def test_create_tables_keeps_existing(spark, tmp_path):
     create_tables(spark, ns, str(tmp_path / "ops"), {"vehicles": first})
     again = create_tables(spark, ns, str(tmp_path / "ops"), {"vehicles": second})
     assert again["vehicles"].count() == 1
+
+
+def test_named_view_and_scalar_helpers(spark):
+    from decimal import Decimal as D
+
+    from convoy.functions.scalars import cast_values, filtered_sum, row_count
+    from convoy.sources.catalog import named_view
+    costs = spark.createDataFrame([(1, D("500")), (1, D("500")), (1, D("750")), (2, D("9"))],
+                                  "vehicle_id long, cost decimal(10,2)")
+    view = named_view(costs, "costs_view")
+    got = spark.sql("SELECT COUNT(*) FROM costs_view").first()[0]
+    assert got == 4 and view.count() == 4
+    row = costs.agg(filtered_sum("cost", F.col("vehicle_id") == 1).alias("s"),
+                    filtered_sum("cost", F.col("vehicle_id") == 1, distinct=True).alias("d"), row_count()).first()
+    assert (row.s, row.d, row.row_count) == (D("1750.00"), D("1250.00"), 4)
+    text = spark.createDataFrame([("12",), ("x",), ("2025-10-05",)], "t string")
+    out = text.select(cast_values("t", "int").alias("i"), cast_values("t", "timestamp_ntz").alias("ts")).collect()
+    assert [r.i for r in out] == [12, None, None] and out[2].ts.day == 5
