@@ -126,18 +126,23 @@ def _pairs(ops: DataFrame, support: DataFrame, minutes: int) -> DataFrame:
         F.col("s.status").alias("support_status"))
 
 
+def _month(c) -> F.Column:
+    return F.trunc(F.to_date(c), "month")
+
+
 def site_conflicts_batch(batch: DataFrame, history: DataFrame, minutes: int = CONFLICT_WINDOW_MINUTES
                          ) -> tuple[DataFrame, DataFrame]:
     """(new rows, new conflict pairs) for one micro-batch against the rows
     already seen. Each pair is found when its second row arrives, however
-    late: the seen rows are kept in a table partitioned by change day, and
-    only days within the window of the batch's rows are read.
+    late: the seen rows are kept in a table partitioned by change month, and
+    only the months within the window of the batch's rows are read.
     """
     rows = (normalize_log(batch).where(F.col("status").isNotNull() & F.col("site").isin(*N.SITES))
-            .dropDuplicates(["log_id"]).withColumn("day", F.to_date("changed_at")))
-    near_days = rows.select(F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1)))
-                            .alias("day")).distinct()
-    seen = history.join(near_days, "day", "left_semi")  # day is the partition column: pruned at run time
+            .dropDuplicates(["log_id"]).withColumn("month", _month("changed_at")))
+    window = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    near_months = rows.select(F.explode(F.array(_month(F.col("changed_at") - window),
+                                                _month(F.col("changed_at") + window))).alias("month")).distinct()
+    seen = history.join(near_months, "month", "left_semi")  # month is the partition column: pruned at run time
     fresh = rows.join(seen.select("log_id"), "log_id", "left_anti")
     fresh_ops, fresh_sup = fresh.where("site = 'ops'"), fresh.where("site = 'support'")
     seen_ops, seen_sup = seen.where("site = 'ops'"), seen.where("site = 'support'")
@@ -152,8 +157,8 @@ def stream_site_conflicts(spark: SparkSession, source: str, out: str, checkpoint
     """Pairs of disagreeing ops/support reports within ten minutes of each other."""
     history_path, pairs_path = f"{out}/seen", f"{out}/pairs"
     log = read_stream(spark, "shipment_status_log", source, files_per_batch)
-    empty = (spark.createDataFrame([], log.schema).withColumn("day", F.to_date("changed_at")))
-    empty.write.mode("ignore").partitionBy("day").parquet(history_path)
+    empty = spark.createDataFrame([], log.schema).withColumn("month", _month("changed_at"))
+    empty.write.mode("ignore").partitionBy("month").parquet(history_path)
     spark.createDataFrame([], PAIR_SCHEMA).write.mode("ignore").parquet(pairs_path)
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -163,7 +168,7 @@ def stream_site_conflicts(spark: SparkSession, source: str, out: str, checkpoint
         # Pairs first, then the seen rows: a retried epoch recomputes the same
         # pairs, and readers collapse repeats by the pair key.
         pairs.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(pairs_path)
-        fresh.select(*empty.columns).write.mode("append").partitionBy("day").parquet(history_path)
+        fresh.select(*empty.columns).write.mode("append").partitionBy("month").parquet(history_path)
 
     query = (log.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
