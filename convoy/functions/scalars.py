@@ -39,9 +39,14 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(_as_col(c)), "month")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_offset(as_of: dt.datetime | Column, days: int) -> Column:
     """A timestamp shifted by whole days (``NOW() - INTERVAL 'n days'``)."""
-    base = F.lit(as_of).cast("timestamp_ntz") if isinstance(as_of, dt.datetime) else as_of
+    base = ntz_literal(as_of) if isinstance(as_of, dt.datetime) else as_of
     return base + F.make_dt_interval(F.lit(days))
 
 
@@ -65,11 +70,9 @@ def format_label(template: str, *cols: str | Column) -> Column:
     return F.format_string(template, *[_as_col(c) for c in cols])
 
 
-def hours_between(end: str | Column, start: str | Column) -> Column:
-    """Exact elapsed hours between two timestamps, as a double."""
-    micros = (F.unix_micros(F.to_timestamp(_as_col(end)))
-              - F.unix_micros(F.to_timestamp(_as_col(start))))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+def micros_between(end: str | Column, start: str | Column) -> Column:
+    """Elapsed microseconds from ``start`` to ``end`` (zone-less timestamps)."""
+    return F.timestamp_diff("MICROSECOND", _as_col(start), _as_col(end))
 
 
 def filtered_sum(c: str | Column, cond: Column, distinct: bool = False) -> Column:

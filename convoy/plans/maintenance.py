@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
-from convoy.functions.scalars import money_zero, scale_money
+from convoy.functions.scalars import money_zero, ntz_literal, scale_money
 from convoy.operators.changes import (blocked_deletes, cascade_delete, prior_running_total,
                                       update_where)
 from convoy.operators.keys import dense_number
@@ -310,7 +310,7 @@ def audit_total_rise(vehicles: DataFrame, maintenance: DataFrame, path: str,
         F.col("total_maintenance_cost").alias("bef_total"),
         F.round(F.col("total_maintenance_cost") * F.lit(Decimal(factor)), 2).cast("decimal(20,2)")
         .alias("aft_total"),
-        F.lit(as_of).cast("timestamp_ntz").alias("changed_at"),
+        ntz_literal(as_of).alias("changed_at"),
         F.col("vehicle_id").cast("string").alias("key_col"),
         "vehicle_id")
     audit = audit.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
-from convoy.functions.scalars import calendar_day, money_zero, month_start
+from convoy.functions.scalars import calendar_day, micros_between, money_zero, month_start, ntz_literal
 from convoy.operators.sequence import ranked_within, with_previous
 from convoy.operators.topk import top_k
 from convoy.plans.sql_fragments import (DISTINCT_FACTS, route_type_case, status_case,
@@ -241,8 +241,7 @@ WHERE {status_case('s.status')} = 'Delivered'
 # --- delivery_duration_by_route_type -----------------------------------------------
 
 def delivery_duration_by_route_type(shipments: DataFrame, routes: DataFrame) -> DataFrame:
-    micros = F.unix_micros(F.col("end_date").cast("timestamp")) - \
-        F.unix_micros(F.col("start_date").cast("timestamp"))
+    micros = micros_between("end_date", "start_date")
     trips = (_delivered(shipments)
              .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
                     & (F.col("end_date") >= F.col("start_date")))
@@ -284,9 +283,9 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 def overdue_in_transit(shipments: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                        days: int = 7) -> DataFrame:
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     cutoff = as_of_col - F.make_dt_interval(F.lit(days))
-    micros = F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("start_date").cast("timestamp"))
+    micros = micros_between(as_of_col, "start_date")
     return (shipments.where((N.shipment_status("status") == "In Transit")
                             & F.col("start_date").isNotNull() & (F.col("start_date") < cutoff))
             .select("shipment_id", "vehicle_id", "start_date",
@@ -544,8 +543,7 @@ ON_TIME_HOURS = 48
 def route_on_time_rate(routes: DataFrame, shipments: DataFrame, hours: int = ON_TIME_HOURS) -> DataFrame:
     """Per route: delivered trips with both dates (end not before start), how
     many finished within ``hours`` of their start, and that share."""
-    micros = F.unix_micros(F.col("end_date").cast("timestamp")) - \
-        F.unix_micros(F.col("start_date").cast("timestamp"))
+    micros = micros_between("end_date", "start_date")
     done = (_delivered(shipments)
             .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
                    & (F.col("end_date") >= F.col("start_date")))

@@ -24,13 +24,11 @@ KLL_K = 2000            # ~0.1% normalized rank error
 
 
 def approx_distinct_vehicles_per_route(shipments: DataFrame) -> DataFrame:
+    """Theta-sketch estimate of distinct non-null vehicles per route (nulls
+    are not counted; a route with only null vehicles estimates 0)."""
     sketch = F.theta_sketch_agg(F.col("vehicle_id"), THETA_LG_ENTRIES)
-    return (shipments.where(F.col("vehicle_id").isNotNull()).groupBy("route_id")
-            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("vehicles_est"))
-            .unionByName(shipments.groupBy("route_id").agg(F.count(F.lit(1)).alias("_n"))
-                         .join(shipments.where(F.col("vehicle_id").isNotNull()).select("route_id"),
-                               "route_id", "left_anti")
-                         .select("route_id", F.lit(0.0).alias("vehicles_est"))))
+    return (shipments.groupBy("route_id")
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("vehicles_est")))
 
 
 def approx_distinct_vehicles_per_route_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
 from convoy.streaming.runner import (current_values, event_time, read_stream, run_until_caught_up,
-                                     upsert_by_epoch)
+                                     upsert_by_epoch, wall_clock_of)
 
 
 def daily_payment_totals_stream(payments: DataFrame, delay: str = "3 days") -> DataFrame:
@@ -21,7 +21,7 @@ def daily_payment_totals_stream(payments: DataFrame, delay: str = "3 days") -> D
     per = (unique.groupBy(F.window("_ev_payment_date", "1 day").alias("w"),
                           N.payment_method_or_trimmed("method").alias("method"))
            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")))
-    return per.select(F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"), "method", "payments",
+    return per.select(F.to_date(wall_clock_of(F.col("w.start"))).alias("day"), "method", "payments",
                       F.col("amount").cast("decimal(20,2)").alias("amount"))
 
 

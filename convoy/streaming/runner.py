@@ -15,7 +15,7 @@ Two sink styles are used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,14 +31,27 @@ def read_stream(spark: SparkSession, name: str, source: str, files_per_batch: in
     return reader.parquet(source)
 
 
-def event_time(df: DataFrame, col: str, delay: str, alias: str | None = None) -> DataFrame:
-    """Watermark ``df`` on a zone-less timestamp column.
+_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def instant_of(c: str | Column) -> Column:
+    """A zone-less wall-clock time as the instant it names in UTC, whatever
+    the session's time zone (windows and watermarks need instants)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, col))
+
 
-    Watermarks need a zone-aware TIMESTAMP; the column is cast into a
-    helper column (``_ev_<col>``), exact when the session zone is UTC.
-    """
+def wall_clock_of(c: str | Column) -> Column:
+    """The inverse of ``instant_of``: back to a zone-less timestamp."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _EPOCH)
+
+
+def event_time(df: DataFrame, col: str, delay: str, alias: str | None = None) -> DataFrame:
+    """Watermark ``df`` on a zone-less timestamp column, through a helper
+    instant column (``_ev_<col>``)."""
     name = alias or f"_ev_{col}"
-    return df.withColumn(name, F.col(col).cast("timestamp")).withWatermark(name, delay)
+    return df.withColumn(name, instant_of(col)).withWatermark(name, delay)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

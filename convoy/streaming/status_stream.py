@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
+from convoy.functions.scalars import micros_between
 from convoy.streaming.runner import (append_to_files, current_values, event_time, read_stream,
-                                     run_until_caught_up, upsert_by_epoch)
+                                     run_until_caught_up, upsert_by_epoch, wall_clock_of)
 
 LOG_COLUMNS = ["log_id", "shipment_id", "site", "status", "changed_at", "received_at"]
 
@@ -96,15 +97,14 @@ def hourly_status_counts_stream(log: DataFrame, max_delay_days: int = 7, skew_ma
     norm = normalize_log(unique).where(F.col("status").isNotNull())
     return (norm.groupBy(F.window("_ev_changed_at", "1 hour").alias("w"), "status")
             .agg(F.count(F.lit(1)).alias("changes"))
-            .select(F.col("w.start").alias("window_start"), "status", "changes"))
+            .select(wall_clock_of(F.col("w.start")).alias("window_start"), "status", "changes"))
 
 
 def stream_hourly_status_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 files_per_batch: int | None = None) -> DataFrame:
     stream = hourly_status_counts_stream(read_stream(spark, "shipment_status_log", source, files_per_batch))
     run_until_caught_up(upsert_by_epoch(stream, out, checkpoint))
-    return current_values(spark, out, ["window_start", "status"]).select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"), "status", "changes")
+    return current_values(spark, out, ["window_start", "status"]).select("window_start", "status", "changes")
 
 
 # --- stream_site_conflicts --------------------------------------------------------------
@@ -116,8 +116,7 @@ PAIR_SCHEMA = ("shipment_id long, ops_log_id long, support_log_id long, ops_stat
 
 def _pairs(ops: DataFrame, support: DataFrame, minutes: int) -> DataFrame:
     o, s = ops.alias("o"), support.alias("s")
-    gap = F.abs(F.unix_micros(F.col("o.changed_at").cast("timestamp"))
-                - F.unix_micros(F.col("s.changed_at").cast("timestamp")))
+    gap = F.abs(micros_between(F.col("o.changed_at"), F.col("s.changed_at")))
     cond = ((F.col("o.shipment_id") == F.col("s.shipment_id"))
             & (gap <= F.lit(minutes * 60_000_000)) & (F.col("o.status") != F.col("s.status")))
     return o.join(s, cond).select(
