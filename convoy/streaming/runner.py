@@ -31,20 +31,21 @@ def read_stream(spark: SparkSession, name: str, source: str, files_per_batch: in
     return reader.parquet(source)
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def instant_of(c: str | Column) -> Column:
     """A zone-less wall-clock time as the instant it names in UTC, whatever
     the session's time zone (windows and watermarks need instants)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, col))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), col))
 
 
 def wall_clock_of(c: str | Column) -> Column:
     """The inverse of ``instant_of``: back to a zone-less timestamp."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _epoch())
 
 
 def event_time(df: DataFrame, col: str, delay: str, alias: str | None = None) -> DataFrame:
