@@ -10,10 +10,14 @@ application order, and later changes may name those keys.
 
 Whether a batch is accepted depends on every batch accepted before it (the
 totals it is judged against and the keys it may name), so the replay itself
-is an ordered fold. The fold only sees the change log and the slice of
-state it touches - the services the changes name and the totals of the
-vehicles involved, both pre-aggregated on the cluster - never the service
-table. The new snapshot is then built with distributed joins: stored
+is an ordered fold. Before it, every batch that fails whatever came before
+it is decided in parallel: a row that is invalid on its own, names a key
+that can never exist, or is over the limit even under a lower bound of its
+vehicle's total that holds in every history. Such batches change nothing,
+so only the remaining batches reach the fold, which sees their change rows
+and the slice of state they touch - the services they name and the totals
+of the vehicles involved, pre-aggregated on the cluster - never the
+service table. The new snapshot is then built with distributed joins: stored
 services, minus the ids the accepted changes touch, plus the last accepted
 version of each touched id.
 """
@@ -28,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
-from convoy.operators.limits import active_threshold
+from convoy.operators.changes import prior_running_total
+from convoy.operators.limits import active_threshold, over_limit
 from convoy.plans.finance import cost_by_vehicle
 from convoy.plans.maintenance import MAINTENANCE_COLUMNS, mark_under_maintenance, recompute_vehicle_totals
 from convoy.session import work_path
@@ -116,6 +121,58 @@ def _replay(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(out, columns=["change_id", "batch_id", "seq", "op", "accepted", "reason", "new_id"])
 
 
+POSITION_BITS = 20  # a change's global position: batch_id << 20 | seq (seq below 2**20)
+
+
+def _position() -> F.Column:
+    return F.shiftleft(F.col("batch_id").cast("long"), POSITION_BITS) + F.col("seq").cast("long")
+
+
+def certain_failures(maintenance: DataFrame, chg: DataFrame, limits: DataFrame) -> DataFrame:
+    """(change_id, batch_id, seq, reason) for rows that fail in every history.
+
+    A service of vehicle v that no update or delete before a row has named
+    still carries its stored cost there; every other service now on v got
+    there through an accepted insert or update, whose cost is not negative.
+    So stored(v) minus the positive stored costs of v's services named
+    before the row bounds v's total from below, and a row over the limit on
+    that bound fails however the earlier batches went. Keys at or below the
+    stored maximum that are not stored never appear, and neither do keys
+    beyond the maximum plus every insert in the log.
+    """
+    write = F.col("op").isin("INSERT", "UPDATE")
+    named = F.col("op").isin("UPDATE", "DELETE")
+    max_id = maintenance.agg(F.max("maintenance_id")).scalar()
+    inserts = chg.where(F.col("op") == "INSERT").agg(F.count(F.lit(1))).scalar()
+    stored = maintenance.select("maintenance_id", F.col("vehicle_id").alias("_sv"), F.col("cost").alias("_sc"))
+    rows = (chg.withColumn("_pos", _position())
+            .join(stored.select("maintenance_id", F.lit(True).alias("_stored")), "maintenance_id", "left"))
+    first_named = (rows.where(named & F.col("maintenance_id").isNotNull()).groupBy("maintenance_id")
+                   .agg(F.min("_pos").alias("_first")))
+    events = (stored.join(first_named, "maintenance_id")
+              .select(F.col("_sv").alias("vehicle_id"), F.col("_first").alias("_pos"),
+                      F.greatest(F.col("_sc"), F.lit(0)).alias("delta")))
+    probes = rows.where(write & F.col("vehicle_id").isNotNull()).select(
+        "vehicle_id", "_pos", F.col("change_id").alias("_probe_id"))
+    removed = prior_running_total(events, probes, ["vehicle_id"], "_pos", out="_removed")
+    totals = cost_by_vehicle(maintenance).select("vehicle_id", F.col("cost").alias("_stored_total"))
+    bound = (probes.join(removed, "_probe_id").join(totals, "vehicle_id", "left")
+             .select(F.col("_probe_id").alias("change_id"),
+                     (F.coalesce("_stored_total", F.lit(0)) - F.col("_removed")).alias("_lower_bound")))
+    rows = rows.join(bound, "change_id", "left")
+    missing = F.col("vehicle_id").isNull() | F.col("maintenance_date").isNull() | F.col("cost").isNull()
+    reason = (F.when(~F.col("op").isin("INSERT", "UPDATE", "DELETE"), F.lit("unknown operation"))
+              .when(write & missing, F.lit("missing vehicle, date or cost"))
+              .when(write & (F.col("cost") < 0), F.lit("negative cost"))
+              .when(write & ~F.col("vehicle_known"), F.lit("unknown vehicle"))
+              .when(named & (F.col("maintenance_id").isNull()
+                             | ((F.col("maintenance_id") <= F.lit(max_id)) & F.col("_stored").isNull())
+                             | (F.col("maintenance_id") > F.lit(max_id) + F.lit(inserts))),
+                    F.lit("absent service"))
+              .when(write & over_limit("_lower_bound", active_threshold(limits)), F.lit("over spending limit")))
+    return rows.select("change_id", "batch_id", "seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def replay_outcomes(maintenance: DataFrame, changes: DataFrame, vehicles: DataFrame,
                     limits: DataFrame) -> DataFrame:
     """(change_id, batch_id, seq, op, accepted, reason, new_id) per change."""
@@ -123,6 +180,15 @@ def replay_outcomes(maintenance: DataFrame, changes: DataFrame, vehicles: DataFr
     known = vehicles.select("vehicle_id").distinct().withColumn("vehicle_known", F.lit(True))
     chg = (chg.join(known, "vehicle_id", "left")
            .withColumn("vehicle_known", F.coalesce("vehicle_known", F.lit(False))))
+    every = chg.checkpoint(eager=True)
+    certain = certain_failures(maintenance, every, limits)
+    doomed = (certain.groupBy("batch_id")
+              .agg(F.min_by(F.struct("change_id", "reason"), "seq").alias("_first")).checkpoint(eager=True))
+    decided = (every.join(doomed, "batch_id")
+               .select("change_id", "batch_id", "seq", "op", F.lit(False).alias("accepted"),
+                       F.when(F.col("change_id") == F.col("_first.change_id"), F.col("_first.reason"))
+                       .alias("reason"), F.lit(None).cast("long").alias("new_id")))
+    chg = every.join(doomed.select("batch_id"), "batch_id", "left_anti")
     named = chg.where(F.col("op").isin("UPDATE", "DELETE")).select("maintenance_id").distinct()
     svc = maintenance.join(named, "maintenance_id", "left_semi").select("maintenance_id", "vehicle_id", "cost")
     touched = (chg.select("vehicle_id").unionByName(svc.select("vehicle_id"))
@@ -142,9 +208,10 @@ def replay_outcomes(maintenance: DataFrame, changes: DataFrame, vehicles: DataFr
 
     stacked = shape(chg, "chg").unionByName(shape(svc, "svc")).unionByName(shape(veh, "veh"))
     stacked = stacked.withColumns({k: v for k, v in common.items()})
-    # One ordered replay over the change log and the touched state slice.
-    return stacked.groupBy(F.lit(0).alias("_log")).applyInPandas(
+    # One ordered replay over the undecided batches and their state slice.
+    replayed = stacked.groupBy(F.lit(0).alias("_log")).applyInPandas(
         lambda key, pdf: next(_replay(iter([pdf]))), OUTCOME_SCHEMA)
+    return replayed.unionByName(decided)
 
 
 def apply_outcomes(maintenance: DataFrame, changes: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from tests.conftest import data_dir, normalized_rows
 
 def brute_force_snapshot(con):
     """Apply every batch in order against the whole service table."""
+    return brute_force_replay(con)[0]
+
+
+def brute_force_replay(con):
+    """(final services, accepted batch ids) from a plain in-order replay."""
     services = {r[0]: list(r[1:]) for r in con.execute(
         "SELECT DISTINCT maintenance_id, vehicle_id, maintenance_date, cost, description FROM maintenance").fetchall()}
     vehicles = {r[0] for r in con.execute("SELECT vehicle_id FROM vehicles").fetchall()}
@@ -17,6 +22,7 @@ def brute_force_snapshot(con):
         "SELECT DISTINCT change_id, batch_id, seq, upper(trim(op)), maintenance_id, vehicle_id, maintenance_date, "
         "cost, description FROM maintenance_changes ORDER BY batch_id, seq, change_id").fetchall()
     next_id = max(services) + 1
+    accepted = set()
     by_batch = {}
     for c in changes:
         by_batch.setdefault(c[1], []).append(c)
@@ -49,7 +55,8 @@ def brute_force_snapshot(con):
                 break
         if ok:
             services, next_id = trial, trial_next
-    return [(k, *v) for k, v in services.items()]
+            accepted.add(b)
+    return [(k, *v) for k, v in services.items()], accepted
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -82,3 +89,19 @@ def test_failing_row_discards_its_batch_and_new_keys_follow_order(spark, tmp_pat
     assert got == {1: (1, Decimal("100.00"), None), 2: (1, Decimal("60.00"), "a"), 3: (2, Decimal("9.00"), "e")}
     rejected = spark.read.parquet(str(tmp_path / "b" / "rejected_batches")).collect()
     assert {(r.batch_id, r.reason) for r in rejected} == {(2, "over spending limit"), (4, "absent service")}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_batches_decided_in_parallel_are_rejected_by_the_replay(spark, duck, sf):
+    from pyspark.sql import functions as F
+
+    from convoy.functions import normalize as N
+    from convoy.sources.tables import FleetTables
+    t = FleetTables(spark, data_dir(sf))
+    chg = t.maintenance_changes.withColumn("op", N.change_op("op"))
+    known = t.vehicles.select("vehicle_id").distinct().withColumn("vehicle_known", F.lit(True))
+    chg = chg.join(known, "vehicle_id", "left").withColumn("vehicle_known", F.coalesce("vehicle_known", F.lit(False)))
+    decided = {r.batch_id for r in batches.certain_failures(t.maintenance, chg, t.business_limits)
+               .select("batch_id").distinct().collect()}
+    _, accepted = brute_force_replay(duck(data_dir(sf)))
+    assert decided and not (decided & accepted)
