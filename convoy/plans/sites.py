@@ -269,7 +269,7 @@ def reconcile_site_tables_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "sites")
     sources = {n: t.raw(n) for n in CORE_TABLES}
     namespaces = _run_namespaces(root)
-    place_tables_by_site(spark, sources, namespaces, root).collect()
+    place_tables_by_site(spark, sources, namespaces, root)
     return reconcile_site_tables(spark, sources, namespaces)
 
 
