@@ -49,6 +49,9 @@ def accept_requests(requests: DataFrame, vehicles: DataFrame, drivers: DataFrame
 def dispatch_with_payment(requests: DataFrame, shipments: DataFrame, payments: DataFrame,
                           vehicles: DataFrame, drivers: DataFrame, routes: DataFrame,
                           path: str) -> DataFrame:
+    """Accept requests naming known vehicles, drivers and routes; write each
+    as a two-day shipment with a linked 10,000.00 Mobile Money payment, both
+    in one commit; list the rejected requests."""
     accepted, rejected = accept_requests(requests, vehicles, drivers, routes)
     ranked = dense_number(accepted, ["request_id"], out="rank")  # checkpointed keys
     ship_base = shipments.agg(F.coalesce(F.max("shipment_id"), F.lit(0))).scalar()

@@ -46,6 +46,7 @@ def cost_by_vehicle(maintenance: DataFrame) -> DataFrame:
 
 def revenue_by_vehicle_type(payments: DataFrame, shipments: DataFrame,
                             vehicles: DataFrame) -> DataFrame:
+    """Payment revenue per vehicle type (trimmed, lower-cased), type descending."""
     per_vehicle = income_by_vehicle(payments, shipments)
     typed = per_vehicle.join(vehicles.select("vehicle_id", N.vehicle_type("type").alias("vehicle_type")),
                              "vehicle_id")
@@ -227,6 +228,7 @@ FROM t WHERE income - cost < 0 OR COALESCE(cost > {ACTIVE_THRESHOLD}, false)
 # --- top_routes_by_revenue ------------------------------------------------------
 
 def top_routes_by_revenue(payments: DataFrame, shipments: DataFrame, k: int = 10) -> DataFrame:
+    """The k routes earning the most payment revenue, ties to the smaller route id."""
     per_route = (paid_shipments(payments, shipments).groupBy("route_id")
                  .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue")))
     return top_k(per_route, [F.col("revenue").desc(), F.col("route_id").asc()], k)
@@ -249,6 +251,7 @@ GROUP BY 1 ORDER BY revenue DESC, route_id ASC LIMIT 10
 
 def monthly_revenue_by_route_type(payments: DataFrame, shipments: DataFrame,
                                   routes: DataFrame) -> DataFrame:
+    """Payment revenue and count per calendar month and route type."""
     per_route_month = (paid_shipments(payments, shipments)
                        .groupBy("route_id", month_start("payment_date").alias("month"))
                        .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
@@ -278,6 +281,7 @@ GROUP BY 1, 2
 # --- payment_method_mix --------------------------------------------------------------
 
 def payment_method_mix(payments: DataFrame) -> DataFrame:
+    """Payments, amount and share of the year's amount per year and method."""
     per = (payments.groupBy(F.year("payment_date").alias("year"),
                             N.payment_method_or_trimmed("method").alias("method"))
            .agg(F.count(F.lit(1)).alias("payments"),
@@ -320,6 +324,7 @@ def delivered_km_by_vehicle(shipments: DataFrame, routes: DataFrame) -> DataFram
 
 def cost_per_km_by_vehicle_type(vehicles: DataFrame, maintenance: DataFrame,
                                 shipments: DataFrame, routes: DataFrame) -> DataFrame:
+    """Service cost per delivered kilometre for each vehicle type."""
     per_vehicle = (vehicles.select("vehicle_id", N.vehicle_type("type").alias("vehicle_type"))
                    .join(cost_by_vehicle(maintenance).select("vehicle_id", "cost"), "vehicle_id", "left")
                    .join(delivered_km_by_vehicle(shipments, routes), "vehicle_id", "left"))
@@ -354,6 +359,7 @@ FROM t
 # --- daily_fleet_kpis -----------------------------------------------------------------
 
 def daily_fleet_kpis(shipments: DataFrame, payments: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Trips started, vehicles used, revenue and service cost per calendar day."""
     trips = (shipments.where(F.col("start_date").isNotNull())
              .groupBy(calendar_day("start_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("shipments_started"),

@@ -19,6 +19,7 @@ ISA = "isA"
 
 
 def isa_edges(facts: DataFrame, predicate: str = ISA) -> DataFrame:
+    """The subject-object pairs of one predicate, matched exactly."""
     return facts.where(F.col("p") == F.lit(predicate)).select("s", "o")
 
 
@@ -72,6 +73,7 @@ SELECT subject, inferred_object, CAST(depth AS INTEGER) AS depth FROM c
 
 
 def first_inferences(closure: DataFrame, k: int = 10) -> DataFrame:
+    """The first k closure rows by subject, depth, then inferred object."""
     return top_k(closure, [F.col("subject"), F.col("depth"), F.col("inferred_object")], k)
 
 
@@ -152,6 +154,7 @@ FROM nodes n LEFT JOIN known k ON k.depot_id = n.depot_id
 # --- depot_subtree_sizes ---------------------------------------------------------------
 
 def depot_subtree_sizes(links: DataFrame) -> DataFrame:
+    """Distinct depots reachable below each parent depot."""
     reach = reachable_pairs(links, "parent_id", "child_id")
     return (reach.groupBy(F.col("source").alias("depot_id"))
             .agg(F.count_distinct(F.when(F.col("target") != F.col("source"), F.col("target")))
@@ -170,6 +173,7 @@ SELECT src AS depot_id, COUNT(DISTINCT dst) FILTER (WHERE dst <> src) AS descend
 # --- isa_class_membership --------------------------------------------------------------
 
 def isa_class_membership(facts: DataFrame, predicate: str = ISA) -> DataFrame:
+    """Distinct terms that reach each class through one or more isA steps."""
     reach = reachable_pairs(isa_edges(facts, predicate), "s", "o")
     members = reach.where(F.col("source") != F.col("target"))
     return (members.groupBy(F.col("target").alias("class"))

@@ -75,6 +75,7 @@ def cost_scoring_rows(changes: DataFrame, maintenance: DataFrame, vehicles: Data
 
 
 def cost_pipeline() -> Pipeline:
+    """Text features of the description, vehicle type, capacity, month and history into a boosted-tree regressor."""
     return Pipeline(stages=[
         Tokenizer(inputCol="text", outputCol="words"),
         HashingTF(inputCol="words", outputCol="text_vec", numFeatures=256),
@@ -86,6 +87,7 @@ def cost_pipeline() -> Pipeline:
 
 
 def fit_cost_model(training: DataFrame) -> PipelineModel:
+    """Fit the service-cost pipeline on training rows."""
     return cost_pipeline().fit(training)
 
 
@@ -123,6 +125,7 @@ def _as_of_features(vehicles: DataFrame, maintenance: DataFrame, shipments: Data
 
 
 def risk_pipeline() -> Pipeline:
+    """Headroom, spend, trips and vehicle profile into a logistic regression."""
     return Pipeline(stages=[
         StringIndexer(inputCol="vehicle_type", outputCol="type_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=["headroom", "spent", "services", "recent_spent", "trips", "delivered",

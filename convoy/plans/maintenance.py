@@ -33,6 +33,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 
 def changes_with_op(changes: DataFrame, op: str) -> DataFrame:
+    """Change rows of one operation, whatever their case and spacing."""
     return changes.where(N.change_op("op") == F.lit(op))
 
 

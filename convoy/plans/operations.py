@@ -51,6 +51,7 @@ ORDER BY avg_cost DESC, vehicle_id ASC NULLS LAST LIMIT 10
 # --- maintenance_count_by_plate / most_maintained_vehicle ---------------------
 
 def maintenance_count_by_plate(vehicles: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Services per plate over services joined to vehicles, most serviced first."""
     per_vehicle = (maintenance.where(F.col("vehicle_id").isNotNull())
                    .groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n")))
     per_plate = (per_vehicle.join(vehicles.select("vehicle_id", "plate_no"), "vehicle_id")
@@ -72,6 +73,7 @@ GROUP BY v.plate_no ORDER BY maintenance_count DESC, plate_no ASC
 
 
 def most_maintained_vehicle(vehicles: DataFrame, maintenance: DataFrame, k: int = 1) -> DataFrame:
+    """The k plates with the most services, ties to the smaller plate."""
     per_plate = maintenance_count_by_plate(vehicles, maintenance)
     return top_k(per_plate, [F.col("maintenance_count").desc(), F.col("plate_no").asc()], k)
 
@@ -111,6 +113,7 @@ FROM maintenance_d GROUP BY vehicle_id
 # --- shipments_by_route ------------------------------------------------------------
 
 def shipments_by_route(shipments: DataFrame) -> DataFrame:
+    """Shipments per route id, any status."""
     return shipments.groupBy("route_id").agg(F.count(F.lit(1)).alias("total_shipments"))
 
 
@@ -127,6 +130,7 @@ SELECT route_id, COUNT(*) AS total_shipments FROM shipments_d GROUP BY route_id
 # --- top_driver -----------------------------------------------------------------------
 
 def top_driver(drivers: DataFrame, shipments: DataFrame, k: int = 1) -> DataFrame:
+    """The k drivers with the most delivered shipments, ties to the smaller id."""
     per_driver = (_delivered(shipments).groupBy("driver_id")
                   .agg(F.count(F.lit(1)).alias("total_completed_shipments")))
     named = per_driver.join(drivers.select("driver_id", "full_name"), "driver_id")
@@ -152,6 +156,7 @@ ORDER BY total_completed_shipments DESC, driver_id ASC LIMIT 1
 # --- driver_delivery_stats ---------------------------------------------------------
 
 def driver_delivery_stats(drivers: DataFrame, shipments: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per driver: delivered trips, delivered kilometres and distinct vehicles."""
     delivered = (_delivered(shipments).groupBy("driver_id", "route_id")
                  .agg(F.count(F.lit(1)).alias("trips")))
     km = (delivered.join(routes.select("route_id", "distance_km"), "route_id", "left")
@@ -187,6 +192,7 @@ FROM drivers d LEFT JOIN dl ON dl.driver_id = d.driver_id LEFT JOIN vh ON vh.dri
 # --- route_utilisation ----------------------------------------------------------------
 
 def route_utilisation(routes: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per route: trips, delivered trips, distinct vehicles and delivered kilometres."""
     per = (shipments.groupBy("route_id")
            .agg(F.count(F.lit(1)).alias("shipments"),
                 F.count(F.when(N.shipment_status("status") == DELIVERED, F.lit(1))).alias("delivered"),
@@ -221,6 +227,7 @@ FROM routes r LEFT JOIN per ON per.route_id = r.route_id
 # --- unpaid_delivered_shipments --------------------------------------------------------
 
 def unpaid_delivered_shipments(shipments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Delivered shipments that no payment names."""
     return (_delivered(shipments).join(payments.select("shipment_id"), "shipment_id", "left_anti")
             .select("shipment_id", "vehicle_id", "driver_id", "end_date"))
 
@@ -241,6 +248,7 @@ WHERE {status_case('s.status')} = 'Delivered'
 # --- delivery_duration_by_route_type -----------------------------------------------
 
 def delivery_duration_by_route_type(shipments: DataFrame, routes: DataFrame) -> DataFrame:
+    """Count, mean and longest duration in hours of delivered trips per route type."""
     micros = micros_between("end_date", "start_date")
     trips = (_delivered(shipments)
              .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
@@ -283,6 +291,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 def overdue_in_transit(shipments: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                        days: int = 7) -> DataFrame:
+    """In-transit shipments started more than ``days`` before ``as_of``."""
     as_of_col = ntz_literal(as_of)
     cutoff = as_of_col - F.make_dt_interval(F.lit(days))
     micros = micros_between(as_of_col, "start_date")
@@ -310,6 +319,7 @@ WHERE {status_case('status')} = 'In Transit' AND start_date IS NOT NULL
 # --- maintenance_cost_by_month --------------------------------------------------------
 
 def maintenance_cost_by_month(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Services and cost per calendar month and vehicle type."""
     per = (maintenance.where(F.col("vehicle_id").isNotNull())
            .groupBy("vehicle_id", month_start("maintenance_date").alias("month"))
            .agg(F.count(F.lit(1)).alias("services"), F.sum("cost").alias("cost")))
@@ -365,6 +375,7 @@ WINDOW w AS (PARTITION BY vehicle_id ORDER BY maintenance_date, maintenance_id)
 # --- fleet_status_counts -----------------------------------------------------------
 
 def fleet_status_counts(vehicles: DataFrame) -> DataFrame:
+    """Vehicles per vehicle type and status."""
     return (vehicles.groupBy(N.vehicle_type("type").alias("vehicle_type"),
                              N.vehicle_status_or_trimmed("status").alias("status"))
             .agg(F.count(F.lit(1)).alias("vehicles")))
@@ -383,6 +394,7 @@ FROM vehicles GROUP BY 1, 2
 # --- vehicle_cost_rank_in_type ------------------------------------------------------
 
 def vehicle_cost_rank_in_type(vehicles: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Each serviced vehicle's total cost and its rank within its type."""
     totals = (maintenance.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id")
               .agg(F.sum("cost").cast("decimal(20,2)").alias("total_cost")))
     typed = totals.join(vehicles.select("vehicle_id", N.vehicle_type("type").alias("vehicle_type")),
@@ -409,6 +421,7 @@ FROM t
 # --- duplicate_plates ------------------------------------------------------------------
 
 def duplicate_plates(vehicles: DataFrame) -> DataFrame:
+    """Plates (trimmed, upper-cased) held by two or more vehicles."""
     keyed = vehicles.select(N.plate_key("plate_no").alias("plate_key"), "vehicle_id").distinct()
     per = keyed.groupBy("plate_key").agg(F.count("vehicle_id").alias("vehicles"),
                                          F.sort_array(F.collect_list("vehicle_id")).alias("vehicle_ids"))
@@ -430,6 +443,7 @@ FROM k GROUP BY plate_key HAVING COUNT(*) >= 2
 # --- driver_vehicle_pairs -----------------------------------------------------------
 
 def driver_vehicle_pairs(shipments: DataFrame) -> DataFrame:
+    """Trips and first/last start per driver and vehicle pair."""
     return (shipments.groupBy("driver_id", "vehicle_id")
             .agg(F.count(F.lit(1)).alias("trips"), F.min("start_date").alias("first_start"),
                  F.max("start_date").alias("last_start")))
@@ -449,6 +463,7 @@ FROM shipments_d GROUP BY 1, 2
 # --- driver_first_last_trip -----------------------------------------------------------
 
 def driver_first_last_trip(drivers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Trips, first and last start and active days per known driver."""
     per = (shipments.groupBy("driver_id")
            .agg(F.count(F.lit(1)).alias("trips"), F.min("start_date").alias("first_start"),
                 F.max("start_date").alias("last_start"),
@@ -473,6 +488,7 @@ GROUP BY s.driver_id
 # --- shipment_date_anomalies --------------------------------------------------------
 
 def shipment_date_anomalies(shipments: DataFrame) -> DataFrame:
+    """Shipments whose dates contradict their status or each other, one row per problem."""
     status = N.shipment_status("status")
     start, end = F.col("start_date"), F.col("end_date")
     problems = F.array_compact(F.array(

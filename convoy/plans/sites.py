@@ -58,6 +58,7 @@ WHERE {status_case('status')} IS NOT NULL GROUP BY 1 ORDER BY 1
 # --- remote_shipments_by_status -------------------------------------------------
 
 def remote_shipments_by_status(shipments: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """In Transit and Delivered shipments whose vehicle is known locally, per status."""
     remote = _canonical(shipments).where(F.col("status").isin(*REMOTE_STATUSES))
     # Pre-count per (vehicle, status) so a hot vehicle is one row per task
     # before the semi join against the local vehicles.

@@ -43,6 +43,7 @@ FROM (SELECT DISTINCT * FROM shipments) GROUP BY route_id
 
 def approx_cost_quantiles_by_type(maintenance: DataFrame, vehicles: DataFrame,
                                   quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Median, 90th and 99th percentile service cost per vehicle type from merged KLL sketches."""
     per_vehicle = (maintenance.where(F.col("vehicle_id").isNotNull() & F.col("cost").isNotNull())
                    .groupBy("vehicle_id")
                    .agg(F.kll_sketch_agg_double(F.col("cost").cast("double"), KLL_K).alias("sk")))
@@ -61,6 +62,7 @@ def approx_cost_quantiles_by_type_job(spark: SparkSession, base: str) -> DataFra
 
 
 def approx_heavy_vehicles(shipments: DataFrame, share: float = 0.01) -> DataFrame:
+    """Vehicles carrying at least ``share`` of all shipments, with their counts."""
     total = shipments.agg(F.count(F.lit(1))).scalar()
     per = shipments.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
     return (per.where(F.col("n") >= F.lit(share) * total)

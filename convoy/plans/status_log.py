@@ -18,6 +18,7 @@ from convoy.plans.sql_fragments import status_case
 
 
 def normalized_log(log: DataFrame, keep_unlisted: bool = False) -> DataFrame:
+    """The log with sites trimmed and lower-cased and statuses in list spelling."""
     status = N.shipment_status_or_trimmed("status") if keep_unlisted else N.shipment_status("status")
     return log.withColumn("site", N.site_trimmed("site")).withColumn("status", status)
 

@@ -82,6 +82,7 @@ def constraint_violations(name: str, df: DataFrame, rules: TableRules) -> DataFr
 
 
 def fleet_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every (table, row key, rule) broken in the six core tables, rules taken literally."""
     parts = [constraint_violations(n, tables[n], FLEET_RULES[n]) for n in CORE_TABLES]
     return union_all(*parts).distinct()
 
@@ -176,6 +177,7 @@ FOREIGN_KEYS = (("shipments", "vehicle_id", "vehicles"), ("shipments", "driver_i
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose non-null foreign key names no parent, for every fleet foreign key."""
     parts = []
     for child, col, parent in FOREIGN_KEYS:
         hit = orphans(tables[child], col, tables[parent].select(_key(parent)))
@@ -210,6 +212,7 @@ OPTIONAL_COLUMNS = {"contact", "description", "start_date", "end_date"}
 
 
 def clean_schema(name: str) -> T.StructType:
+    """The typed layout of a loaded table: required columns are not nullable."""
     return T.StructType([T.StructField(f.name, f.dataType, f.name in OPTIONAL_COLUMNS)
                          for f in SCHEMAS[name].fields])
 

@@ -17,6 +17,7 @@ from convoy.streaming.runner import (current_values, event_time, read_stream, ru
 
 
 def daily_payment_totals_stream(payments: DataFrame, delay: str = "3 days") -> DataFrame:
+    """Streaming count and amount per payment day and method, copies removed."""
     unique = event_time(payments, "payment_date", delay).dropDuplicatesWithinWatermark(["payment_id"])
     per = (unique.groupBy(F.window("_ev_payment_date", "1 day").alias("w"),
                           N.payment_method_or_trimmed("method").alias("method"))
@@ -27,6 +28,7 @@ def daily_payment_totals_stream(payments: DataFrame, delay: str = "3 days") -> D
 
 def stream_daily_payment_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 files_per_batch: int | None = None) -> DataFrame:
+    """Run the daily totals over what has arrived and return the current totals."""
     stream = daily_payment_totals_stream(read_stream(spark, "payments", source, files_per_batch))
     run_until_caught_up(upsert_by_epoch(stream, out, checkpoint))
     return current_values(spark, out, ["day", "method"])

@@ -61,6 +61,7 @@ def threshold_value(limits: DataFrame) -> Decimal | None:
 
 def spend_alert_stream(changes: DataFrame, stored_totals: DataFrame, threshold: Decimal,
                        dedupe_delay: str = "1 day") -> DataFrame:
+    """Streaming first crossing per vehicle of the threshold by its running total."""
     inserts = (event_time(changes, "changed_at", dedupe_delay)
                .dropDuplicatesWithinWatermark(["change_id"])
                .where((N.change_op("op") == "INSERT") & F.col("vehicle_id").isNotNull()
@@ -76,6 +77,7 @@ def spend_alert_stream(changes: DataFrame, stored_totals: DataFrame, threshold:
 def stream_vehicle_spend_alerts(spark: SparkSession, maintenance: DataFrame, limits: DataFrame,
                                 source: str, out: str, checkpoint: str,
                                 files_per_batch: int | None = None) -> DataFrame:
+    """Run the alert stream over what has arrived; return stored-total alerts and streamed crossings."""
     threshold = threshold_value(limits)
     if threshold is None:
         return spark.createDataFrame([], ALERT_SCHEMA)

@@ -53,6 +53,7 @@ def ingest_status_log(spark: SparkSession, source: str, out: str, checkpoint: st
 
 
 def ingested_log(spark: SparkSession, out: str, kind: str = "clean") -> DataFrame:
+    """The ingested rows of one kind (clean or quarantine)."""
     return spark.read.parquet(out).where(F.col("kind") == kind).select(*LOG_COLUMNS)
 
 
@@ -72,6 +73,7 @@ def latest_status_stream(log: DataFrame, dedupe_delay: str = "1 day") -> DataFra
 
 def stream_latest_shipment_status(spark: SparkSession, source: str, out: str, checkpoint: str,
                                   files_per_batch: int | None = None) -> DataFrame:
+    """Run the latest-status stream over what has arrived and return each shipment's current status."""
     stream = latest_status_stream(read_stream(spark, "shipment_status_log", source, files_per_batch))
     run_until_caught_up(upsert_by_epoch(stream, out, checkpoint))
     state = current_values(spark, out, ["shipment_id"])
@@ -102,6 +104,7 @@ def hourly_status_counts_stream(log: DataFrame, max_delay_days: int = 7, skew_ma
 
 def stream_hourly_status_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 files_per_batch: int | None = None) -> DataFrame:
+    """Run the hourly counts over what has arrived and return the current counts."""
     stream = hourly_status_counts_stream(read_stream(spark, "shipment_status_log", source, files_per_batch))
     run_until_caught_up(upsert_by_epoch(stream, out, checkpoint))
     return current_values(spark, out, ["window_start", "status"]).select("window_start", "status", "changes")
