@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,17 @@ def text_of(column: str = "text") -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` worked out once, however often it is used."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def small_parts(texts, chars: int = 1 << 20) -> Iterator[list[str | None]]:
+    """The texts of a batch in order, in lists of about ``chars`` characters or one long text."""
+    part: list[str | None] = []
+    size = 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield part
+            part, size = [], 0
+    if part or not len(texts):
+        yield part
