@@ -26,6 +26,7 @@ SPELLINGS = {
     "favour": "favor",
     "fulfil": "fulfill",
     "licence": "license",
+    "licenced": "licensed",
     "non infringement": "noninfringement",
     "organisation": "organization",
     "programme": "program",

@@ -49,7 +49,7 @@ def shingles(texts: list[str | None], weighted: bool = False) -> tuple[np.ndarra
     runs, owners = np.r_[runs, np.array(whole, np.uint64)], np.r_[owners, short]
     order = np.lexsort((runs, owners))
     runs, owners = runs[order], owners[order]
-    again = np.r_[False, (runs[1:] == runs[:-1]) & (owners[1:] == owners[:-1])]
+    again = np.r_[False, (runs[1:] == runs[:-1]) & (owners[1:] == owners[:-1])][:len(runs)]
     if weighted:
         at = np.arange(len(runs))
         repeat = at - np.maximum.accumulate(np.where(again, 0, at))

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoy.llm.files import opened
+from convoy.llm.ordering import shuffled_share
 from convoy.llm.tables import documents
 from convoy.session import work_path
 
@@ -88,12 +89,14 @@ def _slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
 
 
 def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
-    """A dictionary from up to ``SAMPLE_DOCS`` documents of at most ``SAMPLE_CHARS`` characters.
+    """A dictionary from about ``SAMPLE_DOCS`` documents of at most ``SAMPLE_CHARS`` characters.
 
-    The sample follows a hash of the text. Too small a corpus has no dictionary.
+    A hash decides which; at most twice as many are taken. Too small a corpus
+    has no dictionary.
     """
-    rows = (docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text")
-            .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS).collect())
+    share = SAMPLE_DOCS / max(docs.count(), SAMPLE_DOCS)
+    rows = (docs.where((shuffled_share("doc_id", "text", seed=5) < share) & F.length("text").between(1, SAMPLE_CHARS))
+            .select("text").limit(2 * SAMPLE_DOCS).collect())
     ids = _encoder(tokenizer).encode(pa.array([r["text"] for r in rows], pa.string()))
     if sum(map(len, ids)) < 10 * DICTIONARY_BYTES:
         return b""
