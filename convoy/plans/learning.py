@@ -157,7 +157,9 @@ def vehicle_alert_risk(vehicles: DataFrame, maintenance: DataFrame, shipments: D
     they cross it next."""
     model = risk_pipeline().fit(alert_training_rows(vehicles, maintenance, shipments, limits))
     threshold = active_threshold(limits).cast("double")
-    current = _as_of_features(vehicles, maintenance, shipments, F.lit("9999-12-31").cast("timestamp_ntz"))
+    # As in training, features look back from the date of a service: here the newest one.
+    newest = maintenance.agg(F.max("maintenance_date") + F.expr("interval 1 microsecond")).scalar()
+    current = _as_of_features(vehicles, maintenance, shipments, newest)
     current = (current.withColumn("headroom", threshold - F.col("spent"))
                .where(~F.coalesce(F.col("spent") > threshold, F.lit(False))))
     scored = model.transform(current)

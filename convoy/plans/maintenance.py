@@ -24,7 +24,7 @@ from convoy.operators.keys import dense_number
 from convoy.operators.limits import active_threshold, over_limit
 from convoy.plans.finance import cost_by_vehicle
 from convoy.plans.sql_fragments import ACTIVE_THRESHOLD, DISTINCT_FACTS, vehicle_status_case
-from convoy.session import work_path
+from convoy.session import checkpoint_root, work_path
 from convoy.sources.tables import FleetTables
 
 UNDER_MAINTENANCE = "Under Maintenance"
@@ -299,11 +299,12 @@ FROM r LEFT JOIN b ON b.vehicle_id = r.vehicle_id LEFT JOIN s ON s.vehicle_id =
 
 # --- audit_total_rise ----------------------------------------------------------------
 
-def audit_total_rise(vehicles: DataFrame, maintenance: DataFrame, path: str,
+def audit_total_rise(vehicles: DataFrame, maintenance: DataFrame, snapshot: str, audit_table: str,
                      vehicle_ids: DataFrame | None = None, as_of: dt.datetime = DEFAULT_AS_OF,
                      factor: str = "1.1") -> DataFrame:
-    """Raise chosen vehicles' totals by ``factor``; write the raised vehicles
-    and append one audit row (before, after, when, which) per vehicle."""
+    """Raise chosen vehicles' totals by ``factor``; write the raised vehicles to
+    the new folder ``snapshot`` and append one audit row (before, after, when,
+    which) per vehicle to ``audit_table``, which grows from run to run."""
     totals = recompute_vehicle_totals(vehicles, maintenance)
     chosen = totals if vehicle_ids is None else totals.join(
         vehicle_ids.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
@@ -320,14 +321,15 @@ def audit_total_rise(vehicles: DataFrame, maintenance: DataFrame, path: str,
               .withColumn("total_maintenance_cost",
                           F.coalesce("aft_total", "total_maintenance_cost").cast("decimal(20,2)"))
               .drop("aft_total"))
-    raised.write.mode("errorifexists").parquet(f"{path}/vehicles")
-    audit.drop("vehicle_id").write.mode("append").parquet(f"{path}/vehicle_audit")
+    raised.write.mode("errorifexists").parquet(snapshot)
+    audit.drop("vehicle_id").write.mode("append").parquet(audit_table)
     return audit.drop("vehicle_id")
 
 
 def audit_total_rise_job(spark: SparkSession, base: str) -> DataFrame:
     t = FleetTables(spark, base)
-    return audit_total_rise(t.vehicles, t.maintenance, work_path(spark, "audit"))
+    return audit_total_rise(t.vehicles, t.maintenance, work_path(spark, "audit"),
+                            f"{checkpoint_root(spark)}/convoy/vehicle_audit")
 
 
 AUDIT_TOTAL_RISE_SQL = f"""

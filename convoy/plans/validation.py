@@ -218,8 +218,8 @@ def clean_schema(name: str) -> T.StructType:
 
 
 def _prepare(name: str, raw: DataFrame) -> DataFrame:
-    """Trim text and put coded values into list spelling (NULL when off-list,
-    with the off-list flag kept for the domain rule)."""
+    """Trim text and put coded values into list spelling; those off the list stay
+    as sent and are flagged for the domain rule."""
     out = raw
     for f in SCHEMAS[name].fields:
         if isinstance(f.dataType, T.StringType):
@@ -227,7 +227,7 @@ def _prepare(name: str, raw: DataFrame) -> DataFrame:
     for (table, col), canon in CANONICAL_CODES.items():
         if table == name:
             out = (out.withColumn(f"_off:{col}", F.col(col).isNotNull() & canon(col).isNull())
-                   .withColumn(col, canon(col)))
+                   .withColumn(col, F.coalesce(canon(col), F.col(col))))
     return out
 
 

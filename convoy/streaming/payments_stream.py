@@ -1,9 +1,7 @@
-"""Daily payment totals per method, maintained from payments arriving as a stream.
+"""Daily payment totals per method, from payments arriving as a stream.
 
-Payments arrive roughly in payment_date order. Repeated payment_ids are
-exact copies (same payment_date), so dedupe state keyed on payment_id only
-has to live for the watermark delay; day windows whose watermark has passed
-are dropped from state.
+Payments arrive in any order and some are sent twice. Each one is kept once,
+however late it comes, and the totals are those of all payments kept.
 """
 
 from __future__ import annotations
@@ -12,23 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
-from convoy.streaming.runner import (current_values, event_time, read_stream, run_until_caught_up,
-                                     upsert_by_epoch, wall_clock_of)
+from convoy.streaming.runner import keep_new_rows, read_stream, run_until_caught_up
 
 
-def daily_payment_totals_stream(payments: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Streaming count and amount per payment day and method, copies removed."""
-    unique = event_time(payments, "payment_date", delay).dropDuplicatesWithinWatermark(["payment_id"])
-    per = (unique.groupBy(F.window("_ev_payment_date", "1 day").alias("w"),
-                          N.payment_method_or_trimmed("method").alias("method"))
-           .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")))
-    return per.select(F.to_date(wall_clock_of(F.col("w.start"))).alias("day"), "method", "payments",
-                      F.col("amount").cast("decimal(20,2)").alias("amount"))
+def daily_payment_totals(payments: DataFrame) -> DataFrame:
+    """Count and amount per payment day and method of payments without copies."""
+    return (payments.groupBy(F.to_date("payment_date").alias("day"), N.payment_method_or_trimmed("method").alias("method"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("amount")))
 
 
 def stream_daily_payment_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 files_per_batch: int | None = None) -> DataFrame:
-    """Run the daily totals over what has arrived and return the current totals."""
-    stream = daily_payment_totals_stream(read_stream(spark, "payments", source, files_per_batch))
-    run_until_caught_up(upsert_by_epoch(stream, out, checkpoint))
-    return current_values(spark, out, ["day", "method"])
+    """Take in what has arrived and return the totals of all payments so far."""
+    stream = read_stream(spark, "payments", source, files_per_batch)
+    run_until_caught_up(keep_new_rows(stream, out, checkpoint, "payment_id", "payment_date"))
+    return daily_payment_totals(spark.read.schema(stream.schema).parquet(out))

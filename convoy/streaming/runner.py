@@ -4,13 +4,15 @@ Streams read Parquet files as they arrive in a folder (or a glob of
 folders), with the table's declared schema. Every run uses a checkpoint
 folder, so a stopped stream resumes where it left off.
 
-Two sink styles are used:
+Three sink styles are used:
 
 * append results go to Spark's file sink, which is exactly-once through its
   metadata log (a retried micro-batch never shows twice to readers);
 * update-mode aggregates go through ``foreachBatch`` into an epoch-tagged
   append-only table; the current value of a key is its row from the latest
-  epoch. A retried epoch rewrites identical rows, so reading is idempotent.
+  epoch. A retried epoch rewrites identical rows, so reading is idempotent;
+* rows that must each count once go to a table by month, against which every
+  micro-batch is matched first.
 """
 
 from __future__ import annotations
@@ -74,6 +76,27 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, partition_by:
     return writer.start(path)
 
 
+def keep_new_rows(stream: DataFrame, path: str, checkpoint: str, key: str, time: str) -> StreamingQuery:
+    """Start a stream that keeps each ``key`` once in ``path``, however late a row arrives.
+
+    Copies of a row have the same ``time``, so a micro-batch is matched only
+    against the rows kept for its own months. A batch that is tried again finds
+    what it has kept already, and adds only the rest.
+    """
+    kept = stream.withColumn("_month", F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none")))
+    spark, schema = stream.sparkSession, kept.schema
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("_month").parquet(path)
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        months = [r["_month"] for r in batch.select("_month").distinct().collect()]
+        seen = spark.read.schema(schema).parquet(path).where(F.col("_month").isin(months)).select(key)
+        (batch.dropDuplicates([key]).join(seen, key, "left_anti").select(*kept.columns)
+         .write.mode("append").partitionBy("_month").parquet(path))
+
+    return (kept.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def upsert_by_epoch(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Start an update-mode stream whose changed rows are appended per epoch."""
     def write_epoch(batch: DataFrame, epoch: int) -> None:

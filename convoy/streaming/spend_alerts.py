@@ -29,7 +29,7 @@ STATE_SCHEMA = "total string, alerted boolean"
 
 def _crossings(threshold: Decimal):
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames)).sort_values(["changed_at", "change_id"])
+        rows = pd.concat(list(frames)).sort_values(["changed_at", "change_id"], ignore_index=True)
         if state.exists:
             total_s, alerted = state.get
             total = Decimal(total_s)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
 from convoy.functions.scalars import micros_between
-from convoy.streaming.runner import (append_to_files, current_values, event_time, read_stream,
+from convoy.sources.tables import SCHEMAS
+from convoy.streaming.runner import (current_values, event_time, keep_new_rows, read_stream,
                                      run_until_caught_up, upsert_by_epoch, wall_clock_of)
 
 LOG_COLUMNS = ["log_id", "shipment_id", "site", "status", "changed_at", "received_at"]
@@ -28,45 +29,36 @@ def normalize_log(log: DataFrame) -> DataFrame:
 # --- ingest_status_log_resumable -------------------------------------------------
 
 def ingest_status_log(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      files_per_batch: int | None = None, dedupe_delay: str = "1 day") -> None:
+                      files_per_batch: int | None = None) -> None:
     """Ingest whatever has arrived under ``source`` into ``out`` and stop.
 
-    ``out`` is partitioned by ``kind``: 'clean' rows and 'quarantine' rows
-    (unknown site or status, kept as sent). Progress and the dedupe state
-    live in ``checkpoint``; calling again resumes, and the file sink's log
-    guarantees each log_id is visible once across stops and restarts.
+    Every log row is kept once, as sent, in any order of arrival. Progress
+    lives in ``checkpoint``; calling again resumes.
     """
     raw = read_stream(spark, "shipment_status_log", source, files_per_batch)
-    unique = (event_time(raw, "received_at", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["log_id"]))
-    kept = unique.withColumn("_sent_site", F.col("site")).withColumn("_sent_status", F.col("status"))
-    norm = normalize_log(kept)
-    good = F.col("status").isNotNull() & F.col("site").isin(*N.SITES)
-    # Quarantined rows keep their values as sent.
-    tagged = norm.select(
-        "log_id", "shipment_id",
-        F.when(good, F.col("site")).otherwise(F.col("_sent_site")).alias("site"),
-        F.when(good, F.col("status")).otherwise(F.col("_sent_status")).alias("status"),
-        "changed_at", "received_at",
-        F.when(good, F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"))
-    run_until_caught_up(append_to_files(tagged, out, checkpoint, partition_by=["kind"]))
+    run_until_caught_up(keep_new_rows(raw, out, checkpoint, "log_id", "received_at"))
 
 
 def ingested_log(spark: SparkSession, out: str, kind: str = "clean") -> DataFrame:
-    """The ingested rows of one kind (clean or quarantine)."""
-    return spark.read.parquet(out).where(F.col("kind") == kind).select(*LOG_COLUMNS)
+    """The ingested rows of one kind: clean, with normalised site and status, or
+    quarantine, those with an unknown site or status as they were sent."""
+    rows = spark.read.schema(SCHEMAS["shipment_status_log"]).parquet(out)
+    site, status = N.site_trimmed("site"), N.shipment_status("status")
+    good = F.coalesce(status.isNotNull() & site.isin(*N.SITES), F.lit(False))
+    kept = normalize_log(rows.where(good)) if kind == "clean" else rows.where(~good)
+    return kept.select(*LOG_COLUMNS)
 
 
 # --- stream_latest_shipment_status ---------------------------------------------------
 
-def latest_status_stream(log: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+def latest_status_stream(log: DataFrame) -> DataFrame:
     """Per shipment, the row with the latest change (ties: larger log id).
 
     ``max(struct(changed_at, log_id, ...))`` is order-insensitive, so a late
-    row with an older change can never override a newer one.
+    row with an older change can never override a newer one, and copies of a
+    row change nothing.
     """
-    unique = event_time(log, "received_at", dedupe_delay).dropDuplicatesWithinWatermark(["log_id"])
-    norm = normalize_log(unique).where(F.col("status").isNotNull())
+    norm = normalize_log(log).where(F.col("status").isNotNull())
     latest = F.max(F.struct("changed_at", "log_id", "status", "site")).alias("_latest")
     return norm.groupBy("shipment_id").agg(latest)
 

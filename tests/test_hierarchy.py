@@ -25,11 +25,11 @@ def _links(spark, pairs):
     return spark.createDataFrame(pairs, "parent_id long, child_id long")
 
 
-def test_seed_hierarchy_closure(spark):
-    links = _links(spark, [(1, 3), (1, 4), (2, 5), (3, 6), (3, 7), (4, 8), (4, 8)])
+def test_small_hierarchy_closure(spark):
+    links = _links(spark, [(10, 11), (11, 12), (11, 13), (20, 21), (20, 21), (13, 14)])
     rows = sorted(tuple(r) for r in h.hierarchy_closure(links).collect())
-    assert len(rows) == 9
-    assert (6, 1, 2) in rows and (8, 1, 2) in rows and (5, 2, 1) in rows
+    assert rows == [(11, 10, 1), (12, 10, 2), (12, 11, 1), (13, 10, 2), (13, 11, 1), (14, 10, 3), (14, 11, 2),
+                    (14, 13, 1), (21, 20, 1)]
 
 
 def test_diamond_keeps_each_path_and_cycle_terminates(spark):
@@ -46,14 +46,10 @@ def test_diamond_keeps_each_path_and_cycle_terminates(spark):
     assert roots[1] == (0, 1) and roots[4] == (2, 1) and roots[5] == (3, 1) and roots[6] == (None, 0)
 
 
-def test_isa_seed_facts(spark):
+def test_isa_facts_through_three_levels(spark):
     facts = spark.createDataFrame(
-        [("Laptop", "isA", "Computer"), ("Desktop", "isA", "Computer"), ("Computer", "isA", "Electronics"),
-         ("Tablet", "isA", "Electronics"), ("Mouse", "isA", "Peripheral"), ("Keyboard", "isA", "Peripheral"),
-         ("Electronics", "isA", "Device"), ("Peripheral", "isA", "Device"), ("Mouse", "isa", "Gadget")],
-        "s string, p string, o string")
-    rows = h.isa_inference(facts).collect()
-    depths = sorted(r.depth for r in rows)
-    assert len(rows) == 16 and depths.count(1) == 8 and depths.count(2) == 6 and depths.count(3) == 2
-    first = [tuple(r) for r in h.first_inferences(h.isa_inference(facts)).collect()]
-    assert first[0] == ("Computer", "Electronics", 1) and first[-1] == ("Laptop", "Electronics", 2)
+        [("Dinghy", "isA", "Boat"), ("Boat", "isA", "Vessel"), ("Ferry", "isA", "Vessel"), ("Vessel", "isA", "Craft"),
+         ("Ferry", "isa", "Bus")], "s string, p string, o string")
+    inferred = h.isa_inference(facts)
+    assert sorted(r.depth for r in inferred.collect()) == [1, 1, 1, 1, 2, 2, 2, 3]
+    assert [tuple(r) for r in h.first_inferences(inferred).collect()][:2] == [("Boat", "Vessel", 1), ("Boat", "Craft", 2)]

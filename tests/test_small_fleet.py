@@ -1,7 +1,6 @@
 """Hand-worked cases on a five-vehicle fleet built here.
 
-Names, plates and licences are made up for the test. Costs are as after
-vehicle 2's 10% rise from 1200 to 1320.
+Names, plates, licences and amounts are made up for the test.
 """
 
 import datetime as dt
@@ -45,12 +44,12 @@ def fleet(spark):
         (3, 3, 3, 3, day(1), None, "In Transit"), (4, 4, 1, 4, day(1), day(3), "Delivered"),
         (5, 1, 2, 5, day(2), None, "In Transit")], SHIPMENTS)
     payments = spark.createDataFrame([(i, i, D(a), "Cash", day(3)) for i, a in
-                                      enumerate(["5000", "1200", "3000", "2500", "1800"], 1)],
+                                      enumerate(["410", "95", "260", "330", "150"], 1)],
                                      "payment_id long, shipment_id long, amount decimal(10,2), method string, "
                                      "payment_date timestamp_ntz")
-    services = spark.createDataFrame([(1, 1, day(5), D("500"), None), (2, 2, day(7), D("1320"), None),
-                                      (3, 3, day(8), D("2000"), None), (4, 1, day(12), D("750"), None),
-                                      (5, 4, day(10), D("600"), None)], MAINT)
+    services = spark.createDataFrame([(1, 1, day(5), D("40"), None), (2, 2, day(7), D("90"), None),
+                                      (3, 3, day(8), D("310"), None), (4, 1, day(12), D("60"), None),
+                                      (5, 4, day(10), D("120"), None)], MAINT)
     limits = spark.createDataFrame([("SPEND", D("100000"), "Y")], "rule_key string, threshold decimal(20,2), active string")
     return dict(vehicles=vehicles, drivers=drivers, routes=routes, shipments=shipments, payments=payments,
                 maintenance=services, limits=limits)
@@ -62,18 +61,18 @@ def rows(df, *cols):
 
 def test_revenue_by_vehicle_type(fleet):
     out = finance.revenue_by_vehicle_type(fleet["payments"], fleet["shipments"], fleet["vehicles"]).collect()
-    assert [(r.vehicle_type, r.total_revenue) for r in out] == [("van", D("3000.00")), ("truck", D("10500.00"))]
+    assert [(r.vehicle_type, r.total_revenue) for r in out] == [("van", D("260.00")), ("truck", D("985.00"))]
 
 
 def test_financial_view_over_counts_and_balance_does_not(fleet):
     args = (fleet["vehicles"], fleet["shipments"], fleet["payments"], fleet["maintenance"])
     view = {r[0]: r[1:] for r in rows(finance.vehicle_financial_summary(*args), "vehicle_id",
                                        "total_maintenance_cost", "total_income", "net_balance")}
-    assert view[1] == (2500, 13600, 12350) and view[2] == (1320, 1200, -120)
-    assert view[3] == (2000, 3000, 1000) and view[4] == (600, 2500, 1900) and view[5] == (0, 0, 0)
+    assert view[1] == (200, 1120, 1020) and view[2] == (90, 95, 5)
+    assert view[3] == (310, 260, -50) and view[4] == (120, 330, 210) and view[5] == (0, 0, 0)
     bal = {r[0]: r[1:] for r in rows(finance.vehicle_balance(*args), "vehicle_id",
                                       "total_maintenance_cost", "total_income", "net_balance")}
-    assert bal[1] == (1250, 6800, 5550) and bal[2] == view[2] and bal[5] == (0, 0, 0)
+    assert bal[1] == (100, 560, 460) and bal[2] == view[2] and bal[5] == (0, 0, 0)
 
 
 def test_counts_downtime_and_top_k(fleet):
@@ -85,7 +84,7 @@ def test_counts_downtime_and_top_k(fleet):
     top = operations.top_driver(fleet["drivers"], fleet["shipments"]).collect()
     assert [(r.driver_id, r.total_completed_shipments) for r in top] == [(1, 2)]
     avg = [(r.vehicle_id, r.avg_cost) for r in operations.top_avg_maintenance_cost(m).collect()]
-    assert avg == [(3, 2000.0), (2, 1320.0), (1, 625.0), (4, 600.0)]
+    assert avg == [(3, 310.0), (4, 120.0), (2, 90.0), (1, 50.0)]
     assert rows(operations.shipments_by_route(fleet["shipments"]), "route_id", "total_shipments") == [
         (i, 1) for i in range(1, 6)]
 
@@ -95,24 +94,27 @@ def test_blocked_deletes_and_totals(fleet):
     assert blocked == [(1,), (2,), (3,), (4,)]
     totals = rows(maintenance.recompute_vehicle_totals(fleet["vehicles"], fleet["maintenance"]),
                   "vehicle_id", "total_maintenance_cost")
-    assert totals == [(1, 1250), (2, 1320), (3, 2000), (4, 600), (5, 0)]
+    assert totals == [(1, 100), (2, 90), (3, 310), (4, 120), (5, 0)]
     assert rows(finance.should_alert(fleet["vehicles"], fleet["maintenance"], fleet["limits"]), "alert") == [(0,)] * 5
 
 
 def test_audit_rise(spark, fleet, tmp_path):
     chosen = spark.createDataFrame([(1,), (2,), (3,)], "vehicle_id long")
-    audit = maintenance.audit_total_rise(fleet["vehicles"], fleet["maintenance"], str(tmp_path / "a"), chosen)
+    audit = maintenance.audit_total_rise(fleet["vehicles"], fleet["maintenance"], str(tmp_path / "first"), str(tmp_path / "audit"), chosen)
     assert rows(audit, "key_col", "bef_total", "aft_total") == [
-        ("1", D("1250.00"), D("1375.00")), ("2", D("1320.00"), D("1452.00")), ("3", D("2000.00"), D("2200.00"))]
-    raised = spark.read.parquet(str(tmp_path / "a" / "vehicles"))
-    assert rows(raised, "vehicle_id", "total_maintenance_cost")[:3] == [(1, 1375), (2, 1452), (3, 2200)]
+        ("1", D("100.00"), D("110.00")), ("2", D("90.00"), D("99.00")), ("3", D("310.00"), D("341.00"))]
+    raised = spark.read.parquet(str(tmp_path / "first"))
+    assert rows(raised, "vehicle_id", "total_maintenance_cost")[:3] == [(1, 110), (2, 99), (3, 341)]
+    maintenance.audit_total_rise(fleet["vehicles"], fleet["maintenance"], str(tmp_path / "second"),
+                                 str(tmp_path / "audit"), chosen)
+    assert spark.read.parquet(str(tmp_path / "audit")).count() == 6
 
 
 def test_cost_rise_rounds_to_cents(spark):
-    m = spark.createDataFrame([(1, 2, day(7), D("1200.00"), None), (2, 2, day(8), D("0.05"), None),
+    m = spark.createDataFrame([(1, 2, day(7), D("70.00"), None), (2, 2, day(8), D("0.05"), None),
                                (3, 1, day(8), D("10.00"), None)], MAINT)
     got = rows(maintenance.maintenance_cost_rise(m, vehicle_id=2), "maintenance_id", "cost")
-    assert got == [(1, D("1320.00")), (2, D("0.06")), (3, D("10.00"))]
+    assert got == [(1, D("77.00")), (2, D("0.06")), (3, D("10.00"))]
 
 
 def test_fragments_with_colliding_keys(spark, fleet):
@@ -147,27 +149,27 @@ def test_change_cases_are_caught_by_their_rules(spark, fleet):
 
 
 def test_spend_gate_judges_stored_rows_only(spark, fleet):
-    # A 12,000,000 service passes (the stored total is only 1,250); the
+    # A 700,000 service passes (the stored total is only 100); the
     # services after it are rejected, and the vehicle now alerts.
-    big = spark.createDataFrame([(1, 1, 1, "INSERT", None, 1, day(20), D("12000000"), None, day(20))], CHANGES)
+    big = spark.createDataFrame([(1, 1, 1, "INSERT", None, 1, day(20), D("700000"), None, day(20))], CHANGES)
     assert rows(maintenance.limit_gate_inserts(fleet["maintenance"], big, fleet["limits"]), "rejected") == [(False,)]
-    stored = union_all(fleet["maintenance"], spark.createDataFrame([(6, 1, day(20), D("12000000"), None)], MAINT))
+    stored = union_all(fleet["maintenance"], spark.createDataFrame([(6, 1, day(20), D("700000"), None)], MAINT))
     later = spark.createDataFrame([(2, 2, 1, "INSERT", None, 1, day(21), D("1000"), None, day(21)),
                                    (3, 3, 1, "INSERT", None, 1, day(22), D("200"), None, day(22))], CHANGES)
     assert rows(maintenance.limit_gate_inserts(stored, later, fleet["limits"]), "rejected") == [(True,), (True,)]
     alert = finance.should_alert(fleet["vehicles"], stored, fleet["limits"]).where("vehicle_id = 1").first()
     assert alert.alert == 1
-    # From the seed, one batch of 5,000,000 then 4,000,000: the second row is judged after the first.
-    batch = spark.createDataFrame([(4, 9, 1, "INSERT", None, 1, day(23), D("5000000"), None, day(23)),
-                                   (5, 9, 2, "INSERT", None, 1, day(23), D("4000000"), None, day(23))], CHANGES)
+    # In one batch of 200,000 then 300, the second row is judged after the first.
+    batch = spark.createDataFrame([(4, 9, 1, "INSERT", None, 1, day(23), D("200000"), None, day(23)),
+                                   (5, 9, 2, "INSERT", None, 1, day(23), D("300"), None, day(23))], CHANGES)
     flags = rows(maintenance.limit_gate_inserts(fleet["maintenance"], batch, fleet["limits"]), "seq", "rejected")
     assert flags == [(1, False), (2, True)]
 
 
 def test_equal_to_threshold_passes_and_no_active_rule_never_alerts(spark, fleet):
-    at = spark.createDataFrame([("A", D("1250"), "Y"), ("B", D("1"), "y")], "rule_key string, threshold decimal(20,2), active string")
+    at = spark.createDataFrame([("A", D("100"), "Y"), ("B", D("1"), "y")], "rule_key string, threshold decimal(20,2), active string")
     got = dict(rows(finance.should_alert(fleet["vehicles"], fleet["maintenance"], at), "vehicle_id", "alert"))
-    assert got[1] == 0 and got[2] == 1
+    assert got[1] == 0 and got[3] == 1
     none = spark.createDataFrame([("A", D("1"), "N")], "rule_key string, threshold decimal(20,2), active string")
     assert rows(finance.should_alert(fleet["vehicles"], fleet["maintenance"], none), "alert") == [(0,)] * 5
     two = spark.createDataFrame([("B", D("1"), "Y"), ("A", D("5000"), "Y")],
