@@ -30,12 +30,14 @@ def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b")).distinct()
 
 
-def simple_paths(edges: DataFrame, src: str, dst: str, max_depth: int | None = None) -> DataFrame:
-    """(start, end, depth) for every simple path; repeated edges count once."""
+def simple_paths(edges: DataFrame, src: str, dst: str, seeds: DataFrame | None = None,
+                 max_depth: int | None = None) -> DataFrame:
+    """(start, end, depth) for every simple path; repeated edges count once.
+    ``seeds`` (one column) limits the starts."""
     e = _edges(edges, src, dst).where(F.col("_a") != F.col("_b")).checkpoint(eager=True)
-    frontier = (e.select(F.col("_a").alias("start"), F.col("_b").alias("end"),
-                         F.lit(1).alias("depth"), F.array("_a", "_b").alias("visited"))
-                .checkpoint(eager=True))
+    start = e if seeds is None else e.join(seeds.toDF("_a").distinct(), "_a", "left_semi")
+    frontier = (start.select(F.col("_a").alias("start"), F.col("_b").alias("end"),
+                         F.lit(1).alias("depth"), F.array("_a", "_b").alias("visited")))
     levels = [frontier.select("start", "end", "depth")]
     depth = 1
     while not frontier.isEmpty():
@@ -54,6 +56,18 @@ def simple_paths(edges: DataFrame, src: str, dst: str, max_depth: int | None = N
     return out.withColumn("depth", F.col("depth").cast("int"))
 
 
+def edges_near_cycles(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Edges left after dropping, again and again, those that start at a node
+    no edge leads to or end at a node none leaves; no cycle loses an edge."""
+    left = _edges(edges, src, dst).checkpoint(eager=True)
+    before, now = None, left.count()
+    while now != before:
+        left = (left.join(left.select(F.col("_b").alias("_a")).distinct(), "_a", "left_semi")
+                .join(left.select(F.col("_a").alias("_b")).distinct(), "_b", "left_semi").checkpoint(eager=True))
+        before, now = now, left.count()
+    return left.select(F.col("_a").alias(src), F.col("_b").alias(dst))
+
+
 def reachable_pairs(edges: DataFrame, src: str, dst: str, seeds: DataFrame | None = None,
                     max_depth: int | None = None) -> DataFrame:
     """(source, target, depth): every target reachable from a source by one or
@@ -79,5 +93,5 @@ def reachable_pairs(edges: DataFrame, src: str, dst: str, seeds: DataFrame | Non
         fresh = (step.join(known.select("source", "target"), ["source", "target"], "left_anti")
                  .withColumn("depth", F.lit(depth)))
         frontier = fresh.checkpoint(eager=True)
-        known = known.unionByName(frontier).checkpoint(eager=True)
+        known = known.unionByName(frontier)
     return known.withColumn("depth", F.col("depth").cast("int"))

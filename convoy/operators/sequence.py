@@ -44,16 +44,17 @@ def with_previous(df: DataFrame, key: str, order_by: list[str], value: str, out:
             .drop("_bucket", "_lag", "_first", "_carry"))
 
 
-def ranked_within(df: DataFrame, group: str, value: str, out: str, buckets: int = 64) -> DataFrame:
+def ranked_within(df: DataFrame, group: str, value: str, out: str, bucket_rows: int = 250_000) -> DataFrame:
     """``out`` = 1 + rows of the same ``group`` with a strictly higher ``value``
     (SQL ``rank()`` by ``value`` descending, ties sharing a rank).
 
-    Value buckets come from approximate quantiles computed once as a scalar
-    subquery; equal values always share a bucket, so a rank is the rank inside
+    Value buckets of about ``bucket_rows`` rows come from approximate quantiles
+    computed once as a scalar subquery; equal values always share a bucket, so a rank is the rank inside
     its (group, bucket) plus the row count of the higher buckets of the group.
     """
+    buckets = df.count() // bucket_rows + 2
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10_000)).scalar()
+    bounds = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, max(10_000, 10 * buckets))).scalar()
     v = F.col(value).cast("double")
     x = (df.withColumn("_bounds", bounds)
          .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds"))

@@ -1,10 +1,9 @@
 """Dispatching: dispatch requests become a shipment and a linked payment each.
 
 An accepted request (vehicle, driver and route all exist) becomes a
-two-day 'In Transit' shipment and a 10,000.00 'Mobile Money' payment. Both
-records of a request are written in one write job as one row of the
-``dispatched`` table, so they land together or not at all; the appended
-shipments and payments are projections of that table. Keys continue the
+two-day 'In Transit' shipment and a 10,000.00 'Mobile Money' payment. New
+shipments and payments are two partitions of one dataset, appended by a single
+write job, so both land when it commits or neither does. Keys continue the
 existing serial keys in request order (range offsets, no single-task
 numbering), and are checkpointed before anything is written.
 """
@@ -15,15 +14,17 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from convoy.operators.keys import dense_number
 from convoy.session import work_path
-from convoy.sources.tables import FleetTables
+from convoy.sources.tables import SCHEMAS, FleetTables
 
 DISPATCH_AMOUNT = Decimal("10000.00")
 DISPATCH_METHOD = "Mobile Money"
 DISPATCH_STATUS = "In Transit"
 TRIP_DAYS = 2
+APPENDED_TABLES = ("shipments", "payments")
 OUTPUT_COLUMNS = ["request_id", "shipment_id", "payment_id", "vehicle_id", "driver_id", "route_id",
                   "start_date", "end_date", "status", "amount", "method"]
 
@@ -51,7 +52,8 @@ def dispatch_with_payment(requests: DataFrame, shipments: DataFrame, payments: D
                           path: str) -> DataFrame:
     """Accept requests naming known vehicles, drivers and routes; write each
     as a two-day shipment with a linked 10,000.00 Mobile Money payment, both
-    in one commit; list the rejected requests."""
+    in one commit; list the rejected requests. Returns the pairs as read back
+    from the two tables, which ``appended`` gives one by one."""
     accepted, rejected = accept_requests(requests, vehicles, drivers, routes)
     ranked = dense_number(accepted, ["request_id"], out="rank")  # checkpointed keys
     ship_base = shipments.agg(F.coalesce(F.max("shipment_id"), F.lit(0))).scalar()
@@ -68,21 +70,24 @@ def dispatch_with_payment(requests: DataFrame, shipments: DataFrame, payments: D
         F.lit(DISPATCH_AMOUNT).cast("decimal(10,2)").alias("amount"),
         F.lit(DISPATCH_METHOD).alias("method"),
         start.alias("payment_date"))
-    dispatched.write.mode("errorifexists").parquet(f"{path}/dispatched")
+    table = F.explode(F.array(*[F.lit(t) for t in APPENDED_TABLES])).alias("table")
+    own = lambda c: F.when(F.col("table").isin(*[t for t in APPENDED_TABLES if c in SCHEMAS[t].names]), F.col(c))
+    records = dispatched.select("*", table).withColumns({c: own(c) for c in dispatched.columns if c != "request_id"})
+    records.write.mode("errorifexists").partitionBy("table").parquet(f"{path}/appended")
     rejected.write.mode("errorifexists").parquet(f"{path}/rejected_requests")
-    return dispatched.sparkSession.read.parquet(f"{path}/dispatched").select(*OUTPUT_COLUMNS)
-
-
-def new_shipments(dispatched: DataFrame) -> DataFrame:
-    """The shipments appended by a dispatch run."""
-    return dispatched.select("shipment_id", "vehicle_id", "driver_id", "route_id", "start_date",
-                             "end_date", "status")
-
-
-def new_payments(dispatched: DataFrame) -> DataFrame:
-    """The payments appended by a dispatch run, linked to their shipments."""
-    return dispatched.select("payment_id", "shipment_id", "amount", "method",
-                             F.col("start_date").alias("payment_date"))
+    spark = requests.sparkSession
+    return (appended(spark, path, "shipments")
+            .join(appended(spark, path, "payments").drop("shipment_id"), "request_id").select(*OUTPUT_COLUMNS))
+
+
+def appended(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The rows that a dispatch run added to ``table`` (shipments or payments),
+    and the request each is for."""
+    fields = {f.name: f.dataType for t in APPENDED_TABLES for f in SCHEMAS[t].fields}
+    schema = T.StructType([T.StructField(c, t) for c, t in
+                           {"request_id": T.LongType(), **fields, "table": T.StringType()}.items()])
+    return (spark.read.schema(schema).parquet(f"{path}/appended").where(F.col("table") == table)
+            .select("request_id", *SCHEMAS[table].names))
 
 
 def dispatch_with_payment_job(spark: SparkSession, base: str) -> DataFrame:

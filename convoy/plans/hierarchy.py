@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.operators.closure import reachable_pairs, simple_paths
+from convoy.operators.closure import edges_near_cycles, reachable_pairs, simple_paths
 from convoy.operators.topk import top_k
 from convoy.sources.tables import FleetTables
 
@@ -48,9 +48,9 @@ SELECT child_id, root_id, CAST(depth AS INTEGER) AS depth FROM p
 
 # --- isa_inference / first_inferences ---------------------------------------------
 
-def isa_inference(facts: DataFrame, predicate: str = ISA) -> DataFrame:
-    """(subject, inferred_object, depth): one row per isA chain."""
-    paths = simple_paths(isa_edges(facts, predicate), "s", "o")
+def isa_inference(facts: DataFrame, predicate: str = ISA, subjects: DataFrame | None = None) -> DataFrame:
+    """(subject, inferred_object, depth): one row per isA chain, of all subjects or those given."""
+    paths = simple_paths(isa_edges(facts, predicate), "s", "o", seeds=subjects)
     return paths.select(F.col("start").alias("subject"), F.col("end").alias("inferred_object"), "depth")
 
 
@@ -72,13 +72,17 @@ SELECT subject, inferred_object, CAST(depth AS INTEGER) AS depth FROM c
 """
 
 
-def first_inferences(closure: DataFrame, k: int = 10) -> DataFrame:
-    """The first k closure rows by subject, depth, then inferred object."""
-    return top_k(closure, [F.col("subject"), F.col("depth"), F.col("inferred_object")], k)
+def first_inferences(facts: DataFrame, k: int = 10) -> DataFrame:
+    """The first k inferences by subject, depth, then inferred object.
+
+    Every subject of an edge has an inference, so only the first k are followed.
+    """
+    subjects = top_k(isa_edges(facts).where("s <> o").select("s").distinct(), [F.col("s")], k)
+    return top_k(isa_inference(facts, subjects=subjects), [F.col("subject"), F.col("depth"), F.col("inferred_object")], k)
 
 
 def first_inferences_job(spark: SparkSession, base: str) -> DataFrame:
-    return first_inferences(isa_inference_job(spark, base))
+    return first_inferences(FleetTables(spark, base).facts)
 
 
 FIRST_INFERENCES_SQL = ISA_CHAINS_SQL + """
@@ -91,7 +95,8 @@ ORDER BY subject, depth, inferred_object LIMIT 10
 
 def hierarchy_cycles(links: DataFrame) -> DataFrame:
     """Depots on a cycle, grouped by strongly connected component."""
-    reach = reachable_pairs(links, "parent_id", "child_id").select("source", "target")
+    near = edges_near_cycles(links, "parent_id", "child_id")
+    reach = reachable_pairs(near, "parent_id", "child_id").select("source", "target")
     back = reach.select(F.col("target").alias("source"), F.col("source").alias("target"))
     mutual = reach.join(back, ["source", "target"])  # u reaches v and v reaches u
     return (mutual.groupBy(F.col("source").alias("depot_id"))

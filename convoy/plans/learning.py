@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, StringIndexer, Tokenizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
@@ -41,37 +41,39 @@ def _service_features(rows: DataFrame) -> DataFrame:
         F.coalesce(F.month("maintenance_date"), F.lit(0)).cast("double").alias("month"))
 
 
-def _history(maintenance: DataFrame) -> DataFrame:
-    """Per vehicle: number of services and their summed cost."""
-    return (maintenance.where(F.col("vehicle_id").isNotNull() & F.col("cost").isNotNull())
-            .groupBy("vehicle_id")
-            .agg(F.count(F.lit(1)).cast("double").alias("h_n"), F.sum("cost").cast("double").alias("h_sum")))
+def with_history(rows: DataFrame, services: DataFrame) -> DataFrame:
+    """Add how many services the row's vehicle had on earlier days, and their mean cost.
+
+    Services are summed per vehicle and day first, so the running totals pass
+    over days, however many services a vehicle has.
+    """
+    day = F.to_date("maintenance_date").alias("day")
+    spent = (services.where(F.col("vehicle_id").isNotNull() & F.col("cost").isNotNull())
+             .groupBy("vehicle_id", day)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("cost").cast("double").alias("spent")))
+    asked = rows.select("vehicle_id", day, F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("spent")).distinct()
+    days = (spent.unionByName(asked).where("day IS NOT NULL").groupBy("vehicle_id", "day")
+            .agg(F.sum("n").alias("n"), F.sum("spent").alias("spent")))
+    earlier = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    history = (days.withColumn("prior_services", F.sum("n").over(earlier).cast("double"))
+               .withColumn("prior_mean_cost", F.sum("spent").over(earlier) / F.nullif("prior_services", F.lit(0.0)))
+               .drop("n", "spent"))
+    return rows.withColumn("day", day).join(history, ["vehicle_id", "day"], "left").drop("day")
 
 
 def cost_training_rows(maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Stored services with the vehicle's history excluding the service itself."""
+    """Stored services with what was known of their vehicle the day before."""
     services = maintenance.where(F.col("vehicle_id").isNotNull() & F.col("cost").isNotNull()
                                  & (F.col("cost") >= 0))
-    rows = (services.join(_history(maintenance), "vehicle_id", "left")
-            .join(_vehicle_profile(vehicles), "vehicle_id", "left"))
-    others = F.col("h_n") - 1
-    return _service_features(rows.select(
-        "maintenance_id", "vehicle_id", "maintenance_date", "description", "vehicle_type", "capacity",
-        F.col("cost").cast("double").alias("label"),
-        others.alias("prior_services"),
-        F.when(others > 0, (F.col("h_sum") - F.col("cost").cast("double")) / others)
-        .otherwise(F.lit(0.0)).alias("prior_mean_cost")))
+    rows = with_history(services, maintenance).join(_vehicle_profile(vehicles), "vehicle_id", "left")
+    return _service_features(rows.withColumn("label", F.col("cost").cast("double")))
 
 
 def cost_scoring_rows(changes: DataFrame, maintenance: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Pending inserts with the vehicle's full stored history."""
+    """Pending inserts with what was known of their vehicle the day before."""
     inserts = changes_with_op(changes, "INSERT").where(F.col("vehicle_id").isNotNull())
-    rows = (inserts.join(_history(maintenance), "vehicle_id", "left")
-            .join(_vehicle_profile(vehicles), "vehicle_id", "left"))
-    return _service_features(rows.select(
-        "change_id", "vehicle_id", "maintenance_date", "description", "vehicle_type", "capacity",
-        F.coalesce("h_n", F.lit(0.0)).alias("prior_services"),
-        F.coalesce(F.col("h_sum") / F.col("h_n"), F.lit(0.0)).alias("prior_mean_cost")))
+    return _service_features(with_history(inserts, maintenance)
+                             .join(_vehicle_profile(vehicles), "vehicle_id", "left"))
 
 
 def cost_pipeline() -> Pipeline:
@@ -82,21 +84,33 @@ def cost_pipeline() -> Pipeline:
         StringIndexer(inputCol="vehicle_type", outputCol="type_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=["text_vec", "type_idx", "capacity", "month", "prior_services",
                                    "prior_mean_cost"], outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED),
+        # Small steps and large leaves: where the features say little, estimates stay near the mean.
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3, stepSize=0.05,
+                     minInstancesPerNode=50, seed=SEED),
     ])
 
 
-def fit_cost_model(training: DataFrame) -> PipelineModel:
-    """Fit the service-cost pipeline on training rows."""
-    return cost_pipeline().fit(training)
+def fit_cost_model(training: DataFrame) -> tuple[PipelineModel, float, float]:
+    """The model fitted on the older services, the mean cost, and the trust in the model.
+
+    The newest fifth of the services tells how far the model's departures from
+    the mean come true: 1 is in full, 0 not at all.
+    """
+    time = F.unix_micros(F.col("maintenance_date").cast("timestamp"))
+    mean, newest = training.agg(F.avg("label"), F.percentile_approx(time, 0.8)).first()
+    recent = F.coalesce(time > F.lit(newest), F.lit(False))
+    model = cost_pipeline().fit(training.where(~recent))
+    trust = (model.transform(training.where(recent))
+             .agg(F.regr_slope(F.col("label") - mean, F.col("prediction") - mean)).first()[0])
+    return model, mean, min(max(trust or 0.0, 0.0), 1.0)
 
 
 def predict_service_cost(maintenance: DataFrame, vehicles: DataFrame, changes: DataFrame) -> DataFrame:
     """Train on stored services, then score every pending service insert."""
-    model = fit_cost_model(cost_training_rows(maintenance, vehicles))
+    model, mean, trust = fit_cost_model(cost_training_rows(maintenance, vehicles))
     scored = model.transform(cost_scoring_rows(changes, maintenance, vehicles))
     return scored.select("change_id", "vehicle_id",
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_cost"))
+                         F.greatest(mean + trust * (F.col("prediction") - mean), F.lit(0.0)).alias("predicted_cost"))
 
 
 def predict_service_cost_job(spark: SparkSession, base: str) -> DataFrame:

@@ -291,18 +291,19 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 def overdue_in_transit(shipments: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                        days: int = 7) -> DataFrame:
-    """In-transit shipments started more than ``days`` before ``as_of``."""
+    """In-transit shipments started more than ``days`` before ``as_of``; copies count once."""
     as_of_col = ntz_literal(as_of)
     cutoff = as_of_col - F.make_dt_interval(F.lit(days))
     micros = micros_between(as_of_col, "start_date")
     return (shipments.where((N.shipment_status("status") == "In Transit")
                             & F.col("start_date").isNotNull() & (F.col("start_date") < cutoff))
             .select("shipment_id", "vehicle_id", "start_date",
-                    F.floor(micros / F.lit(86_400_000_000)).cast("bigint").alias("days_in_transit")))
+                    F.floor(micros / F.lit(86_400_000_000)).cast("bigint").alias("days_in_transit"))
+            .distinct())
 
 
 def overdue_in_transit_job(spark: SparkSession, base: str) -> DataFrame:
-    return overdue_in_transit(FleetTables(spark, base).shipments)
+    return overdue_in_transit(FleetTables(spark, base).raw("shipments"))
 
 
 OVERDUE_IN_TRANSIT_SQL = f"""

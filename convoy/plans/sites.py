@@ -21,11 +21,13 @@ from convoy.operators.fragments import (count_and_checksum, label_fragments, rea
 from convoy.operators.keys import dense_number
 from convoy.plans.sql_fragments import DISTINCT_FACTS, status_case
 from convoy.session import work_path
+from convoy.sources.catalog import named_view
 from convoy.sources.tables import CORE_TABLES, SCHEMAS, FleetTables
 
 LOCAL_STATUSES = ("Pending", "Cancelled")
 REMOTE_STATUSES = ("In Transit", "Delivered")
 FRAGMENT_RULES = {"A": LOCAL_STATUSES, "B": REMOTE_STATUSES}
+FRAGMENT_UNION_VIEW = "recombined_shipments"
 SHIPMENT_COLUMNS = ["shipment_id", "vehicle_id", "driver_id", "route_id", "start_date",
                     "end_date", "status"]
 
@@ -85,24 +87,26 @@ GROUP BY 1
 
 def fragment_shipments_by_status(spark: SparkSession, shipments: DataFrame, path: str) -> DataFrame:
     """Write fragments A and B (and the rejected rows aside) under ``path``,
-    recombine A and B with a keep-all union, and report counts and checksums
-    for A, B, rejected and the union.
+    recombine A and B with a keep-all union that later queries read as the
+    view ``FRAGMENT_UNION_VIEW``, and report counts and checksums for A, B,
+    rejected and the union. Exact copies of a row count once.
     """
-    labelled = label_fragments(_canonical(shipments), F.col("status"), FRAGMENT_RULES)
+    labelled = label_fragments(_canonical(drop_exact_copies(shipments)), F.col("status"), FRAGMENT_RULES)
     write_fragments(labelled.select(*SHIPMENT_COLUMNS, "fragment"), path)
     frag_a = read_fragment(spark, path, "A")
     frag_b = read_fragment(spark, path, "B")
     rejected = read_fragment(spark, path, "rejected")
+    recombined = named_view(union_all(frag_a, frag_b), FRAGMENT_UNION_VIEW)
     stats = union_all(
         count_and_checksum(frag_a, "shipment_id").withColumn("fragment", F.lit("A")),
         count_and_checksum(frag_b, "shipment_id").withColumn("fragment", F.lit("B")),
         count_and_checksum(rejected, "shipment_id").withColumn("fragment", F.lit("rejected")),
-        count_and_checksum(union_all(frag_a, frag_b), "shipment_id").withColumn("fragment", F.lit("union")))
+        count_and_checksum(recombined, "shipment_id").withColumn("fragment", F.lit("union")))
     return stats.select("fragment", "row_count", "checksum")
 
 
 def fragment_shipments_by_status_job(spark: SparkSession, base: str) -> DataFrame:
-    return fragment_shipments_by_status(spark, FleetTables(spark, base).shipments,
+    return fragment_shipments_by_status(spark, FleetTables(spark, base).raw("shipments"),
                                         work_path(spark, "shipment_fragments"))
 
 

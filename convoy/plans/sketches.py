@@ -32,7 +32,7 @@ def approx_distinct_vehicles_per_route(shipments: DataFrame) -> DataFrame:
 
 
 def approx_distinct_vehicles_per_route_job(spark: SparkSession, base: str) -> DataFrame:
-    return approx_distinct_vehicles_per_route(FleetTables(spark, base).shipments)
+    return approx_distinct_vehicles_per_route(FleetTables(spark, base).raw("shipments"))  # copies change nothing
 
 
 APPROX_DISTINCT_VEHICLES_PER_ROUTE_SQL = """

@@ -138,10 +138,11 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[name]
         whole_row = F.struct(*[F.col(c) for c in df.columns])
         for col in columns:
-            per = (df.where(F.col(col).isNotNull()).groupBy(col)
-                   .agg(F.count(F.lit(1)).alias("row_count"),
-                        F.count_distinct(whole_row).alias("distinct_rows"))
-                   .where(F.col("row_count") > 1))
+            # Whole rows are compared only for keys that repeat, which are few.
+            repeated = (df.where(F.col(col).isNotNull()).groupBy(col)
+                        .agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1))
+            per = (df.select(col, whole_row.alias("whole_row")).join(repeated, col).groupBy(col, "row_count")
+                   .agg(F.count_distinct("whole_row").alias("distinct_rows")))
             parts.append(per.select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
                                     F.col(col).cast("string").alias("key_value"), "row_count",
                                     "distinct_rows"))

@@ -52,4 +52,4 @@ def test_isa_facts_through_three_levels(spark):
          ("Ferry", "isa", "Bus")], "s string, p string, o string")
     inferred = h.isa_inference(facts)
     assert sorted(r.depth for r in inferred.collect()) == [1, 1, 1, 1, 2, 2, 2, 3]
-    assert [tuple(r) for r in h.first_inferences(inferred).collect()][:2] == [("Boat", "Vessel", 1), ("Boat", "Craft", 2)]
+    assert [tuple(r) for r in h.first_inferences(facts).collect()][:2] == [("Boat", "Vessel", 1), ("Boat", "Craft", 2)]

@@ -1,4 +1,4 @@
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from convoy.plans import learning
@@ -11,18 +11,42 @@ def _split(df, key):
     return df.where(bucket != 0), df.where(bucket == 0)
 
 
-def test_cost_model_beats_mean_on_held_out_services(spark):
+def _errors(spark, services, vehicles, cutoff):
+    """RMSE of scored inserts dated from ``cutoff`` on, and that of the mean before it."""
+    known = services.where(F.col("maintenance_date") < cutoff)
+    later = services.where((F.col("maintenance_date") >= cutoff) & F.col("vehicle_id").isNotNull() & (F.col("cost") >= 0))
+    pending = later.withColumn("change_id", F.col("maintenance_id")).withColumn("op", F.lit("INSERT"))
+    scored = learning.predict_service_cost(known, vehicles, pending.withColumn("cost", F.lit(None).cast("decimal(10,2)")))
+    mean = known.where("vehicle_id IS NOT NULL AND cost >= 0").agg(F.avg(F.col("cost").cast("double"))).first()[0]
+    rmse = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("cost").cast("double"), 2)))
+    return scored.join(later.select(F.col("maintenance_id").alias("change_id"), "cost"), "change_id").agg(
+        rmse(F.col("predicted_cost")), rmse(F.lit(mean))).first()
+
+
+def test_cost_of_later_services_is_no_worse_than_the_mean(spark):
     t = FleetTables(spark, data_dir("sf0.1"))
-    rows = learning.cost_training_rows(t.maintenance, t.vehicles).cache()
-    train, test = _split(rows, "maintenance_id")
-    model = learning.fit_cost_model(train)
-    rmse = RegressionEvaluator(metricName="rmse", labelCol="label").evaluate(model.transform(test))
-    mean = train.agg(F.avg("label")).first()[0]
-    base = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="mean").evaluate(
-        test.withColumn("mean", F.lit(mean)))
-    # Service cost carries little signal in its features; the model must at
-    # least not lose to predicting the training mean on unseen services.
-    assert rmse <= base
+    model, mean = _errors(spark, t.maintenance, t.vehicles, "2025-07-01")
+    assert model <= mean + 1e-9
+
+
+def test_cost_is_learned_where_the_description_tells_it(spark):
+    services = spark.range(2000).selectExpr(
+        "id AS maintenance_id", "id % 20 AS vehicle_id",
+        "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(cast(id div 4 AS int)) AS maintenance_date",
+        "cast(if(id % 3 = 0, 900, 50) + id % 7 AS decimal(10,2)) AS cost",
+        "if(id % 3 = 0, 'engine overhaul', 'oil change') AS description")
+    vehicles = spark.range(20).selectExpr("id AS vehicle_id", "'Van' AS type", "5 AS capacity")
+    model, mean = _errors(spark, services, vehicles, "2025-01-01")
+    assert model < 0.5 * mean
+
+
+def test_history_holds_only_earlier_days(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1L, 1L, timestamp_ntz '2024-01-01 08:00:00', 10.0BD),
+        (2L, 1L, timestamp_ntz '2024-01-01 09:00:00', 20.0BD), (3L, 1L, timestamp_ntz '2024-01-05 00:00:00', 99.0BD),
+        (4L, 2L, timestamp_ntz '2024-01-05 00:00:00', 5.0BD), (5L, 1L, NULL, 7.0BD)
+        AS t(maintenance_id, vehicle_id, maintenance_date, cost)""")
+    got = {r.maintenance_id: (r.prior_services or 0, r.prior_mean_cost) for r in learning.with_history(rows, rows).collect()}
+    assert got == {1: (0, None), 2: (0, None), 3: (2, 15.0), 4: (0, None), 5: (0, None)}
 
 
 def test_cost_predictions_cover_every_pending_insert(spark):

@@ -24,6 +24,8 @@ def test_fragment_laws(spark):
     rows = {r.fragment: r for r in sites.fragment_shipments_by_status_job(spark, data_dir()).collect()}
     assert rows["union"].row_count == rows["A"].row_count + rows["B"].row_count
     assert rows["union"].checksum == rows["A"].checksum + rows["B"].checksum
+    view = spark.sql(f"SELECT fragment, count(*) AS n FROM {sites.FRAGMENT_UNION_VIEW} GROUP BY fragment")
+    assert {r.fragment: r.n for r in view.collect()} == {f: rows[f].row_count for f in ("A", "B")}
 
 
 def test_empty_fragment_has_null_checksum(spark, tmp_path):

@@ -1,6 +1,7 @@
 import pytest
 
 from convoy.plans import dispatch, status_log
+from convoy.sources.tables import SCHEMAS, FleetTables
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -17,9 +18,24 @@ def test_matches_duckdb_sql(spark, duck, sf, job, sql):
     assert_same_rows(job(spark, base), duck(base), sql)
 
 
-def test_dispatch_pairs_are_linked(spark):
-    out = dispatch.dispatch_with_payment_job(spark, data_dir())
-    ships = dispatch.new_shipments(out)
-    pays = dispatch.new_payments(out)
-    assert pays.join(ships, "shipment_id", "left_anti").count() == 0
-    assert ships.select("shipment_id").distinct().count() == ships.count()
+def dispatched(spark, requests, path):
+    t = FleetTables(spark, data_dir())
+    return dispatch.dispatch_with_payment(requests, t.raw("shipments"), t.raw("payments"), t.vehicles, t.drivers,
+                                          t.routes, path)
+
+
+def test_dispatch_adds_a_linked_row_to_both_tables(spark, tmp_path):
+    requests = FleetTables(spark, data_dir()).dispatch_requests
+    path = str(tmp_path / "dispatch")
+    out = dispatched(spark, requests, path)
+    ships, pays = (dispatch.appended(spark, path, table) for table in ("shipments", "payments"))
+    assert ships.columns[1:] == SCHEMAS["shipments"].names and pays.columns[1:] == SCHEMAS["payments"].names
+    assert ships.count() == pays.count() == out.count() > 0
+    assert ships.join(pays, ["request_id", "shipment_id"]).where("payment_date = start_date").count() == out.count()
+    rejected = spark.read.parquet(f"{path}/rejected_requests")
+    assert rejected.count() + out.count() == requests.count()
+
+
+def test_dispatch_of_no_requests_adds_nothing(spark, tmp_path):
+    none = FleetTables(spark, data_dir()).dispatch_requests.where("false")
+    assert dispatched(spark, none, str(tmp_path / "dispatch")).count() == 0
