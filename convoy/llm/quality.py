@@ -124,8 +124,10 @@ def robust_limits(rows: DataFrame, most_steps: int = 20) -> DataFrame:
     than the approximation of the quantile. Steps end when none falls further.
     """
     n = len(FEATURES)
-    middle = rows.groupBy("_stratum").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"_m{i}")
-                                            for i, f in enumerate(FEATURES)])
+    # Small tables are saved before they are joined: with their size known from
+    # the files, no join has to bring all rows of a stratum together.
+    middle = saved(rows.groupBy("_stratum").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"_m{i}")
+                                                  for i, f in enumerate(FEATURES)]), "middles")
     spread = rows.join(middle, "_stratum").groupBy("_stratum").agg(
         *[F.first(f"_m{i}").alias(f"_m{i}") for i in range(n)],
         *[F.pow(1.4826 * F.percentile_approx(F.abs(F.col(f) - F.col(f"_m{i}")), 0.5, 1000), 2).alias(f"_c{i}_{i}")
@@ -136,7 +138,7 @@ def robust_limits(rows: DataFrame, most_steps: int = 20) -> DataFrame:
     limits = saved(_factorised(spread), "centres")
     for _ in range(most_steps):
         near = _with_distance(rows, limits)
-        edge = near.groupBy("_stratum").agg(F.percentile_approx("_d2", CENTRAL, 1000).alias("_edge"))
+        edge = saved(near.groupBy("_stratum").agg(F.percentile_approx("_d2", CENTRAL, 1000).alias("_edge")), "edges")
         moments = near.join(edge, "_stratum").where("_d2 <= _edge").groupBy("_stratum").agg(
             *[F.avg(f).alias(f"_m{i}") for i, f in enumerate(FEATURES)],
             *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"_c{i}_{j}") for i in range(n) for j in range(i + 1)])
@@ -146,7 +148,7 @@ def robust_limits(rows: DataFrame, most_steps: int = 20) -> DataFrame:
             break
     scale = _with_distance(rows, limits).groupBy("_stratum").agg(
         F.greatest(F.percentile_approx("_d2", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale"))
-    return limits.join(scale, "_stratum")
+    return saved(limits.join(scale, "_stratum"), "limits")
 
 
 def with_verdict(counted: DataFrame) -> DataFrame:
