@@ -7,9 +7,10 @@ belongs to one coordinate of the signature, which keeps its lowest dart. Two
 texts agree in a coordinate with the probability of their Jaccard similarity,
 and the number of darts needed hardly grows with the length of the text.
 
-Texts that agree in all coordinates of a band are sorted by the next ones, and
-only neighbours in that order are compared, by their true similarity. So work
-grows with the number of texts, however large a group is.
+Texts that agree in all coordinates of a band are compared by their true
+similarity. First each is compared with the one that shares most bands with
+others, as an original does with its variants. That joins most groups whole,
+and only texts still apart are then compared with all others of their band.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ COORDINATES, BAND = 128, 4
 SIMILAR = 0.8
 # With so many darts a text leaves a coordinate empty once in 400 texts.
 DARTS = COORDINATES * (np.log(COORDINATES) + 6)
+# Texts of a band are compared in blocks of so many runs, each text counting as some more.
+BLOCK_RUNS, TEXT_RUNS = 1 << 20, 256
 TEXT_KEY = "xxhash64(coalesce(text, ''))"
 
 
@@ -91,27 +94,75 @@ def _signed(weighted: bool):
                 for i in range(BAND):
                     keys = keys * STEP + names[:, i::BAND]
                 keys = _mixed(keys + np.arange(keys.shape[1], dtype=np.uint64)).view(np.int64)
-                # Neighbours in a band are found by the first two coordinates of the next one.
-                top = np.roll(names[:, ::BAND], -1, 1) & np.uint64(0xFFFFFFFF00000000)
-                then = (top | np.roll(names[:, 1::BAND], -1, 1) >> np.uint64(32)).view(np.int64)
                 ends = np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1]
                 sets = np.split((runs >> np.uint64(32)).astype(np.uint32).view(np.int32), ends)
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[at:at + len(texts)], "bands": list(keys),
-                                    "then": list(then), "runs": sets})
+                                    "runs": sets})
                 at += len(texts)
     return signed
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of consecutive texts in a band; one cut by the edge of a task has its other bands."""
-    last = None
-    for batch in batches:
-        rows = batch if last is None else pd.concat([last, batch])
-        key, text = rows["band"].to_numpy(), rows["id"].to_numpy()
-        same = (key[1:] == key[:-1]) & (text[1:] != text[:-1])
-        a, b = text[:-1][same], text[1:][same]
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-        last = rows.iloc[-1:]
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each text of a band with the band's hub, the text that meets most others in all its bands."""
+    met = members.groupBy("id").agg(F.sum("texts").alias("met"))
+    hubs = members.join(met, "id").groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
+    return (members.join(hubs, "band").where("id <> hub")
+            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+
+
+def _cells(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id``, ``root``, ``band`` and ``cell``, such that any two texts of a band with different roots share a cell.
+
+    Texts of a band's largest group need to meet only those outside it.
+    """
+    placed = (members.where("texts > 2").join(groups, "id", "left")
+              .select("band", "id", "weight", F.coalesce("root", "id").alias("root")))
+    parts = placed.groupBy("band", "root").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("texts"),
+                                               F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
+    largest = F.max(F.struct("weight", "root"))
+    # Several bands often hold the same texts; one of them is enough.
+    mixed = (parts.groupBy("band").agg(largest.alias("most"), F.sum("weight").alias("all"), F.sum("texts").alias("n"),
+                                       F.sum("ids").alias("ids"), F.count(F.lit(1)).alias("roots"))
+             .where("roots > 1").dropDuplicates(["n", "ids"])
+             .select("band", F.col("most.root").alias("main"),
+                     F.expr(f"1 + (all - most.weight) div {BLOCK_RUNS}").alias("few"),
+                     F.expr(f"1 + most.weight div {BLOCK_RUNS}").alias("many")))
+    return (placed.join(mixed, "band")
+            .withColumn("own", F.expr("if(root = main, few + pmod(xxhash64(id), many), pmod(xxhash64(id), few))"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, if(root = main, few, few + many) - 1)")))
+            .where("own <> other")
+            .select("id", "root", "band", F.struct(F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+
+
+def _joining(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links between similar texts of different groups, as few as join them.
+
+    Texts are compared with all others in turn, those with the most common
+    runs first, until the ones not yet compared are all in one group.
+    """
+    sizes = cell["runs"].map(len).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    _, runs = np.unique(np.concatenate(cell["runs"].to_numpy()), return_inverse=True)
+    _, group = np.unique(cell["root"], return_inverse=True)
+    common = np.add.reduceat(np.bincount(runs)[runs], starts) / sizes
+    ids, waiting, links = cell["id"].to_numpy(), np.ones(len(cell), bool), []
+    marked = np.zeros(len(runs), bool)
+    turn = int(np.argmax(common))
+    while True:
+        own = runs[starts[turn]:starts[turn] + sizes[turn]]
+        marked[own] = True
+        both = np.add.reduceat(marked[runs], starts, dtype=np.int64)
+        marked[own] = False
+        waiting[turn] = False
+        near = np.flatnonzero((both >= SIMILAR * (sizes + sizes[turn] - both)) & (group != group[turn]))
+        near = near[np.unique(group[near], return_index=True)[1]]
+        links += [(ids[turn], ids[i]) for i in near]
+        group[np.isin(group, group[near])] = group[turn]
+        counts = np.bincount(group[waiting], minlength=1)
+        apart = waiting & (group != np.argmax(counts))
+        if not apart.any():
+            return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        turn = int(np.argmax(np.where(apart, common, -1)))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -146,15 +197,18 @@ def near_copies(docs: DataFrame, weighted: bool = False) -> DataFrame:
     are near copies of nothing. Missing texts count as empty ones.
     """
     signed = saved(docs.select(F.expr(TEXT_KEY).alias("id"), "text").mapInPandas(
-        _signed(weighted), "id long, bands array<long>, then array<long>, runs array<int>"), "signatures")
-    rows = (signed.where(F.size("runs") > 0).select("id", F.inline(F.arrays_zip(F.col("bands").alias("band"), "then")))
-            .toDF("id", "band", "then").distinct())
-    pairs = saved(rows.repartitionByRange("band", "then", "id").sortWithinPartitions("band", "then", "id")
-                  .mapInPandas(_neighbours, "a long, b long").distinct(), "pairs")
-    sets = signed.select("id", "runs").dropDuplicates(["id"])
-    joined = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        _signed(weighted), "id long, bands array<long>, runs array<int>"), "signatures")
+    sets = signed.where(F.size("runs") > 0).dropDuplicates(["id"])
+    rows = sets.select("id", (F.size("runs") + TEXT_RUNS).cast("long").alias("weight"), F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    members = saved(rows.join(shared, "band"), "bands")
+    sets = sets.select("id", "runs")
+    joined = (saved(_hub_pairs(members), "pairs").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
               .withColumn("both", F.size(F.array_intersect("x", "y"))))
-    return components(joined.where(F.col("both") >= SIMILAR * (F.size("x") + F.size("y") - F.col("both"))))
+    groups = components(joined.where(F.col("both") >= SIMILAR * (F.size("x") + F.size("y") - F.col("both"))))
+    more = saved(_cells(members, groups).join(sets, "id").groupBy("band", "cell")
+                 .applyInPandas(_joining, "a long, b long"), "joining")
+    return groups if more.isEmpty() else components(groups.toDF("a", "b").union(more))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from convoy.llm import decontamination, licences, near_duplicates, toxicity
@@ -67,6 +69,36 @@ def test_near_copies_are_grouped_and_others_left_alone(spark, odd_docs, no_docs)
     assert near_duplicates.without_near_copies(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("block_runs", [near_duplicates.BLOCK_RUNS, 100_000])
+def test_thousands_of_variants_join_their_original(spark, monkeypatch, block_runs):
+    monkeypatch.setattr(near_duplicates, "BLOCK_RUNS", block_runs)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base)]
+    for i in range(3000):  # five changed words leave a similarity of about 0.85 to the original, 0.73 to each other
+        copy = list(base)
+        for at in rng.sample(range(4, 296, 5), 5):
+            copy[at] = f"v{i}x{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.without_near_copies(docs).count() <= 5
+
+
+def test_all_texts_of_a_band_are_compared():
+    rng = random.Random(7)
+    sets = [rng.sample(range(40), 30) for _ in range(60)]
+    alike = lambda x, y: len({*x} & {*y}) >= near_duplicates.SIMILAR * len({*x} | {*y})
+    group = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if alike(sets[i], sets[j]):
+                group = [group[i] if g == group[j] else g for g in group]
+    cell = pd.DataFrame({"id": range(60), "root": range(60), "runs": [np.array(s) for s in sets]})
+    links = near_duplicates._joining(cell).to_numpy().tolist()
+    assert all(alike(sets[a], sets[b]) for a, b in links)
+    assert len(links) == 60 - len(set(group)) > 0
+
+
 def test_weighted_runs_count_repeats():
     once, _ = near_duplicates.shingles(["a b c d e f"])
     thrice, _ = near_duplicates.shingles(["a b c d e a b c d e a b c d e"], weighted=True)
