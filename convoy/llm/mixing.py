@@ -4,9 +4,10 @@ Each source is a stream of blocks of equal size. Block k of a source with
 weight w may start at time k / w and must be placed by time (k + 1) / w, one
 block being placed per time slot. Placing the released block with the earliest
 deadline first keeps every source within one block of its target at all times
-(Pfair scheduling). Weights are fractions of a fixed period, so the schedule
-repeats: it is worked out for one period, a short table, and the slot of any
-block of any source follows from it by arithmetic.
+(Pfair scheduling). The schedule repeats: it is worked out for one period, a
+short table, and the slot of any block of any source follows from it by
+arithmetic. A source has a whole number of blocks in a period, but blocks of a
+size of its own, so that its bytes meet its exact weight in every period.
 """
 
 from __future__ import annotations
@@ -49,21 +50,31 @@ def pfair_period(quotas: dict) -> dict:
     return slots
 
 
+def stream_lengths(totals: dict, wanted: dict) -> dict:
+    """Bytes that each source adds to the mixture, in proportion to ``wanted``.
+
+    The neediest source is used once, and one for which nothing is wanted too.
+    """
+    scale = max((n / wanted[s] for s, n in totals.items() if wanted[s]), default=0)
+    return {s: max(n, round(wanted[s] * scale)) for s, n in totals.items()}
+
+
 def mix_sources(docs: DataFrame, weights: dict | None = None, temper: float = 0.9,
                 block_bytes: int = 1 << 16, seed: int = 23) -> DataFrame:
     """``docs`` placed in one mixed order: sort by ``mix_slot``, then ``mix_start``.
 
     ``weights`` gives each source's wanted share of bytes; a source it leaves
-    out, or gives nothing, gets the least share, one block a period. Without
-    it, shares are the natural ones raised to ``temper``, which lifts small
-    sources. The schedule lasts until every document has been placed, so a
-    source that is short of its target starts again: its documents recur with
-    a higher ``mix_pass``. No document is left out.
+    out, or gives nothing, is spread over the mixture once. Without it, shares
+    are the natural ones raised to ``temper``, which lifts small sources. The
+    schedule lasts until every document has been placed, so a source that is
+    short of its target starts again: its documents recur with a higher
+    ``mix_pass``. No document is left out.
 
     Null is a source of its own. Missing and empty texts count one byte.
-    Repeated rows are placed one after another. A document longer than a block
-    is placed where it starts. An empty table gives an empty result. Columns
-    named as the new ones are replaced.
+    Repeated rows are placed one after another. Blocks have at most
+    ``block_bytes``; a document longer than its block is placed where it
+    starts. An empty table gives an empty result. Columns named as the new
+    ones are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_pass", "mix_slot", "mix_start")
@@ -73,12 +84,12 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, temper: float = 0.
     wanted = {s: (weights.get(s, 0) if weights else n ** temper) for s, n in totals.items()}
     if not any(wanted.values()):
         wanted = dict.fromkeys(totals, 1)
-    quotas = period_quotas(wanted, max(1000, 10 * len(totals)))
+    lengths = stream_lengths(totals, wanted)
+    quotas = period_quotas(lengths, max(1000, 10 * len(totals)))
     period = sum(quotas.values())
-    # Bytes that the neediest source requires for each block of its quota.
-    per_quota = max((-(-n // quotas[s]) for s, n in totals.items()), default=0)
+    periods = max((-(-n // (quotas[s] * block_bytes)) for s, n in lengths.items()), default=1)
     slots = spark.createDataFrame(
-        [(s, quotas[s], quotas[s] * per_quota, k, slot)
+        [(s, quotas[s], lengths[s], k, slot)
          for s, own in pfair_period(quotas).items() for k, slot in enumerate(own)],
         "_source string, _quota long, _stream long, _step long, _slot long")
     streams = slots.where("_step = 0").select("_source", "_quota", "_stream")
@@ -90,7 +101,8 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, temper: float = 0.
     placed = (rows
               .withColumn("mix_pass", F.explode(F.expr("sequence(0L, (_stream - _before - 1) div _total)")))
               .withColumn("mix_start", F.expr("_before + mix_pass * _total"))
-              .withColumn("_block", F.expr(f"mix_start div {block_bytes}L"))
+              .withColumn("_block", F.expr(
+                  f"least(floor(mix_start / _stream * (_quota * {periods}L)), _quota * {periods}L - 1)"))
               .withColumn("_turn", F.expr("_block % _quota"))
               .join(F.broadcast(slots.select("_source", "_step", "_slot")),
                     F.col("source").eqNullSafe(F.col("_source")) & (F.col("_turn") == F.col("_step")))

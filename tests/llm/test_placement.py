@@ -25,6 +25,17 @@ def test_mixture_meets_weights_and_keeps_every_document(spark):
         assert abs(Counter(ordered[:end])["small"] - end / 2) <= 20
 
 
+def test_small_sources_meet_their_exact_weights(spark):
+    docs = spark.createDataFrame([(i, "x" * 999, "big") for i in range(20_000)] + [(-1, "y" * 999, "tiny")],
+                                 "doc_id long, text string, source string")
+    rows = mixing.mix_sources(docs, {"big": 20_000, "tiny": 6}, block_bytes=10_000).collect()
+    ordered = [r["source"] for r in sorted(rows, key=lambda r: (r["mix_slot"], r["mix_start"]))]
+    places = [i for i, source in enumerate(ordered) if source == "tiny"]
+    assert len(ordered) == 20_006 and len(places) == 6
+    # The schedule has three periods here, and each has its part.
+    assert Counter(3 * i // len(ordered) for i in places) == {0: 2, 1: 2, 2: 2}
+
+
 def test_shards_mirror_the_sources(spark):
     docs = spark.createDataFrame([(i, "a" if i % 3 else "b") for i in range(1003)], "doc_id long, source string")
     rows = sharding.stratified_shards(docs, 7, ["source"], ["doc_id"]).collect()
