@@ -5,7 +5,7 @@ compressed together. Here each document is a zstandard frame of its own, made
 with one dictionary trained on ids of sample documents, so that a single one
 can be read quickly and still is small. A folder holds
 
-* ``packs/``: frames one after another, in order of ``doc_id``;
+* ``packs/``: frames one after another, by default in order of ``doc_id``;
 * ``index/``: for each document its pack, the place and size of its frame, its
   number of ids and those before it in the pack, and the dictionary's hash;
 * ``dictionary``: the shared dictionary.
@@ -103,12 +103,14 @@ def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
+                      order: tuple[str, ...] = ("doc_id",)) -> None:
     """Encode ``doc_id`` and ``text`` of all rows and write the folder ``path``.
 
     ``tokenizer`` is the JSON of a tokenizer as ``WordEncoder`` takes it;
-    ``end_id`` closes every document. Rows with equal or missing ids are all
-    written, the missing ones first. A missing text is empty. An empty table
+    ``end_id`` closes every document. Documents are written in the order of the
+    columns ``order``. Rows with equal or missing ids are all written, the
+    missing ones first. A missing text is empty. An empty table
     gives an index without rows.
     """
     spark = docs.sparkSession
@@ -142,8 +144,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         for frame in packed(batches):
             yield pa.RecordBatch.from_pandas(frame, schema=ARROW_INDEX, preserve_index=False)
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_tie"))
-               .repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie"))
+    keys = [f"_key{i}" for i in range(len(order))] + ["_tie"]
+    ordered = (docs.select(F.col("doc_id").cast("long"), "text", *[F.col(c).alias(k) for c, k in zip(order, keys)],
+                           F.xxhash64("text").alias("_tie"))
+               .repartitionByRange(*keys).sortWithinPartitions(*keys))
     ordered.select("doc_id", "text").mapInArrow(as_arrow, INDEX).write.parquet(f"{path}/index")
 
 
@@ -182,12 +186,13 @@ def read_documents(path: str, rows: pd.DataFrame) -> Iterator[np.ndarray]:
             file.close()
 
 
-def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
+def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
+                      order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Write ``docs`` as token files in the shared folder and sum up what they hold."""
     import zlib
 
     path = work_path(docs.sparkSession, "llm", "tokens")
-    write_token_files(docs, path, tokenizer, end_id)
+    write_token_files(docs, path, tokenizer, end_id, order)
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

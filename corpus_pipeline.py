@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from convoy.llm import decontamination, mixing, near_duplicates, quality, token_files
 from convoy.llm.tables import documents, saved
@@ -26,13 +27,17 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, those of small sources repeated as far as the target mixture asks."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """All documents in mixed order, those of small sources repeated as far as the target mixture asks."""
+    return mixing.mix_sources(docs).orderBy("mix_slot", "mix_start").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token files of all documents, and what they hold for each."""
-    return token_files.encoded_documents(docs, token_files.word_tokenizer())
+    """Token files of all documents in the order of their table's files, and what they hold for each."""
+    file = F.col("_metadata.file_name")
+    # Names are numbered, and longer numbers are later ones.
+    placed = docs.select("*", F.length(file).alias("_digits"), file.alias("_file"),
+                         F.col("_metadata.row_index").alias("_row"))
+    return token_files.encoded_documents(placed, token_files.word_tokenizer(), order=("_digits", "_file", "_row"))
 
 
 STAGES = [

@@ -4,7 +4,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from convoy.llm import token_counts, token_files
+from convoy.llm import mixing, token_counts, token_files
+from convoy.llm.tables import saved
 from tests.conftest import data_dir
 
 
@@ -40,6 +41,15 @@ def test_document_lengths_across_blocks(spark, tmp_path):
         assert sorted(tuple(r) for r in rows.collect()) == sorted(want)
 
 
+def test_pipeline_writes_tokens_in_mixed_order(spark):
+    docs = spark.createDataFrame([(i, f"text {i} " * 50, "a" if i < 900 else "b") for i in range(1000)],
+                                 "doc_id long, text string, source string").repartition(5)
+    want = [r["doc_id"] for r in mixing.mix_sources(docs).orderBy("mix_slot", "mix_start").collect()]
+    mixed = saved(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    tokens = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r["doc_id"] for r in tokens] == want != sorted(want)
+
+
 def test_pipeline_keeps_one_clean_copy_of_each_text(spark):
     base = data_dir("odd")
     docs = spark.read.parquet(f"{base}/documents.parquet")
