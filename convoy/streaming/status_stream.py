@@ -2,8 +2,7 @@
 
 The log arrives in received_at order; a row can describe a change made up
 to weeks earlier (changed_at). Repeated log_ids are exact copies and carry
-the same received_at, so deduplication keyed on (log_id) with a watermark on
-the arrival or event time only has to remember a short span of ids.
+the same received_at, so a row is looked for only among those of its month.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from convoy.functions import normalize as N
 from convoy.functions.scalars import micros_between
 from convoy.sources.tables import SCHEMAS
-from convoy.streaming.runner import (current_values, event_time, keep_new_rows, read_stream,
+from convoy.streaming.runner import (current_values, instant_of, keep_new_rows, read_stream,
                                      run_until_caught_up, upsert_by_epoch, wall_clock_of)
 
 LOG_COLUMNS = ["log_id", "shipment_id", "site", "status", "changed_at", "received_at"]
@@ -75,31 +74,26 @@ def stream_latest_shipment_status(spark: SparkSession, source: str, out: str, ch
 
 # --- stream_hourly_status_counts --------------------------------------------------------
 
-def hourly_status_counts_stream(log: DataFrame, max_delay_days: int = 7, skew_margin: str = "1 day"
-                                ) -> DataFrame:
-    """Changes per event-time hour and status, counting rows that arrive at
-    most ``max_delay_days`` after the change.
-
-    The acceptance rule is applied to each row explicitly; the watermark
-    (the same delay plus a margin for clock skew between sites) only lets
-    Spark drop the state of hours that can no longer change.
-    """
+def hourly_status_counts(log: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """Changes per hour and status in a log without copies, counting rows that
+    arrive at most ``max_delay_days`` after the change."""
     accepted = log.where(F.col("received_at") - F.col("changed_at")
                          <= F.make_dt_interval(F.lit(max_delay_days)))
-    delay = f"{max_delay_days} days {skew_margin}" if skew_margin else f"{max_delay_days} days"
-    unique = event_time(accepted, "changed_at", delay).dropDuplicatesWithinWatermark(["log_id"])
-    norm = normalize_log(unique).where(F.col("status").isNotNull())
-    return (norm.groupBy(F.window("_ev_changed_at", "1 hour").alias("w"), "status")
+    norm = normalize_log(accepted).where(F.col("status").isNotNull())
+    return (norm.groupBy(F.window(instant_of("changed_at"), "1 hour").alias("w"), "status")
             .agg(F.count(F.lit(1)).alias("changes"))
             .select(wall_clock_of(F.col("w.start")).alias("window_start"), "status", "changes"))
 
 
 def stream_hourly_status_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 files_per_batch: int | None = None) -> DataFrame:
-    """Run the hourly counts over what has arrived and return the current counts."""
-    stream = hourly_status_counts_stream(read_stream(spark, "shipment_status_log", source, files_per_batch))
-    run_until_caught_up(upsert_by_epoch(stream, out, checkpoint))
-    return current_values(spark, out, ["window_start", "status"]).select("window_start", "status", "changes")
+    """Take in what has arrived and return the counts of all rows so far.
+
+    Each log row is kept once, so a wrong time in one row costs no other row.
+    """
+    raw = read_stream(spark, "shipment_status_log", source, files_per_batch)
+    run_until_caught_up(keep_new_rows(raw, out, checkpoint, "log_id", "received_at"))
+    return hourly_status_counts(spark.read.schema(raw.schema).parquet(out))
 
 
 # --- stream_site_conflicts --------------------------------------------------------------
