@@ -58,9 +58,13 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
+    def pieces(self, texts: pa.Array) -> pa.ListArray:
+        """Parts of each text that are encoded on their own."""
+        return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The serialised ids of each text."""
-        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        pieces = self.pieces(pc.fill_null(texts, ""))
         coded = pieces.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
@@ -88,19 +92,33 @@ def _slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
         yield texts.slice(a, b - a)
 
 
+def shared_dictionary(samples: list[bytes]) -> bytes:
+    """A dictionary of at most ``DICTIONARY_BYTES`` for texts like ``samples``.
+
+    Samples too few to train one are a dictionary as they are.
+    """
+    if sum(map(len, samples)) < 10 * DICTIONARY_BYTES:
+        return b"".join(samples)[-DICTIONARY_BYTES:]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+
+
 def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary from about ``SAMPLE_DOCS`` documents of at most ``SAMPLE_CHARS`` characters.
 
-    A hash decides which; at most twice as many are taken. Too small a corpus
-    has no dictionary.
+    A hash decides which; at most twice as many are taken. One task trains it.
     """
     share = SAMPLE_DOCS / max(docs.count(), SAMPLE_DOCS)
     rows = (docs.where((shuffled_share("doc_id", "text", seed=5) < share) & F.length("text").between(1, SAMPLE_CHARS))
-            .select("text").limit(2 * SAMPLE_DOCS).collect())
-    ids = _encoder(tokenizer).encode(pa.array([r["text"] for r in rows], pa.string()))
-    if sum(map(len, ids)) < 10 * DICTIONARY_BYTES:
-        return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
+            .select("text").limit(2 * SAMPLE_DOCS))
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer)
+        samples = [ids for batch in batches for ids in encoder.encode(batch.column("text"))]
+        yield pa.RecordBatch.from_pydict({"dictionary": [shared_dictionary(samples)]},
+                                         pa.schema([("dictionary", pa.binary())]))
+
+    found = rows.coalesce(1).mapInArrow(trained, "dictionary binary").first()
+    return bytes(found["dictionary"]) if found else b""
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
