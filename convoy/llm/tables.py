@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +51,11 @@ def small_parts(texts, chars: int = 1 << 20) -> Iterator[list[str | None]]:
             part, size = [], 0
     if part or not len(texts):
         yield part
+
+
+def text_slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """The texts in order, in slices of about ``size`` bytes or one long text."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for a, b in zip(edges, edges[1:]):
+        yield texts.slice(a, b - a)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from convoy.llm.files import opened
 from convoy.llm.ordering import shuffled_share
-from convoy.llm.tables import documents
+from convoy.llm.tables import documents, text_slices
 from convoy.session import work_path
 
 INDEX = ("doc_id long, pack string, part int, place long, size int, n_tokens long, before long, "
@@ -85,13 +85,6 @@ def _encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def _slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
-    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
-    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    for a, b in zip(edges, edges[1:]):
-        yield texts.slice(a, b - a)
-
-
 def shared_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary of at most ``DICTIONARY_BYTES`` for texts like ``samples``.
 
@@ -149,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         with system.open_output_stream(f"{folder}/packs/{name}") as out:
             for batch in batches:
                 rows = []
-                ids = (x for texts in _slices(batch.column("text")) for x in encoder.encode(texts))
+                ids = (x for texts in text_slices(batch.column("text")) for x in encoder.encode(texts))
                 for doc, own in zip(batch.column("doc_id").to_pylist(), ids):
                     frame = press.compress(own + end)
                     out.write(frame)
