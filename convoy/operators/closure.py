@@ -95,3 +95,27 @@ def reachable_pairs(edges: DataFrame, src: str, dst: str, seeds: DataFrame | Non
         frontier = fresh.checkpoint(eager=True)
         known = known.unionByName(frontier)
     return known.withColumn("depth", F.col("depth").cast("int"))
+
+
+def shortest_distances(edges: DataFrame, src: str, dst: str, length: str) -> DataFrame:
+    """(source, target, distance, legs): the shortest way between every two different nodes that any joins.
+
+    ``length`` must be above 0; ``legs`` is the least number of edges among the
+    ways of that length. Each level extends only the pairs for which the level
+    before found a shorter way, so work ends when no way gets shorter.
+    """
+    e = (edges.where(F.col(src) != F.col(dst)).groupBy(F.col(src).alias("_a"), F.col(dst).alias("_b"))
+         .agg(F.min(F.col(length).cast("decimal(20,2)")).alias("_l")).checkpoint(eager=True))
+    way = lambda distance, legs: F.struct(distance.cast("decimal(20,2)").alias("distance"), legs.alias("legs"))
+    better = e.select(F.col("_a").alias("source"), F.col("_b").alias("target"), way(F.col("_l"), F.lit(1)).alias("way"))
+    known = better
+    while not better.isEmpty():
+        longer = (better.join(e, better["target"] == e["_a"]).where(F.col("source") != F.col("_b"))
+                  .groupBy("source", F.col("_b").alias("target"))
+                  .agg(F.min(way(F.col("way.distance") + F.col("_l"), F.col("way.legs") + 1)).alias("new")))
+        both = known.join(longer, ["source", "target"], "full").withColumn(
+            "better", F.col("new").isNotNull() & (F.col("way").isNull() | (F.col("new") < F.col("way"))))
+        both = both.select("source", "target", F.when(F.col("better"), F.col("new")).otherwise(F.col("way")).alias("way"),
+                           "better").checkpoint(eager=True)
+        known, better = both.drop("better"), both.where("better").drop("better")
+    return known.select("source", "target", "way.distance", "way.legs")

@@ -10,7 +10,7 @@ per-(group, bucket) table. Results are identical to the plain window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,36 @@ def ranked_within(df: DataFrame, group: str, value: str, out: str, bucket_rows:
     joined = joined.drop(above[group]).drop(above["_b"])
     return (joined.withColumn(out, (F.col("_local") + F.col("_above")).cast("int"))
             .drop("_b", "_local", "_above"))
+
+
+def carried_before(df: DataFrame, group: list[str], order: str, grain: Column, sums: dict[str, str] | None = None,
+                   lasts: dict[str, str] | None = None, descending: bool = False) -> DataFrame:
+    """Running sums and last known values over the earlier rows of each group.
+
+    ``sums`` and ``lasts`` map new columns to the columns they run over; the row
+    itself is not part of them. A sum starts at 0, a last value at null, and
+    null values are passed over. ``order`` must be unique within a group, and
+    neither it nor the group's columns null. ``grain`` cuts the order into
+    slices (a day, or a thousand positions): a task holds one slice of a group,
+    and what earlier slices leave behind comes from a table of groups times
+    slices. With ``descending`` the rows run from the last to the first.
+    """
+    sums, lasts = sums or {}, lasts or {}
+    keys = [*group, "_slice"]
+    way = F.desc if descending else F.asc
+    x = df.withColumn("_slice", grain)
+    inside = Window.partitionBy(*keys).orderBy(way(order)).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*group).orderBy(way("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.min_by if descending else F.max_by
+    edges = x.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(v).alias(f"_e_{o}") for o, v in sums.items()],
+        *[latest(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"_e_{o}") for o, v in lasts.items()])
+    edges = edges.select(*keys, *[F.sum(f"_e_{o}").over(across).alias(f"_e_{o}") for o in sums],
+                         *[F.last(f"_e_{o}", ignorenulls=True).over(across).alias(f"_e_{o}") for o in lasts])
+    x = x.withColumns({**{o: F.sum(v).over(inside) for o, v in sums.items()},
+                       **{o: F.last(v, ignorenulls=True).over(inside) for o, v in lasts.items()}})
+    return (x.join(edges, keys)
+            .withColumns({**{o: F.coalesce(F.col(o), F.lit(0)) + F.coalesce(F.col(f"_e_{o}"), F.lit(0)) for o in sums},
+                          **{o: F.coalesce(o, f"_e_{o}") for o in lasts}})
+            .drop("_slice", *[f"_e_{o}" for o in [*sums, *lasts]]))

@@ -8,210 +8,141 @@ the batch included, the row itself excluded - is already over the active
 spending threshold. Accepted inserts take the next serial keys in
 application order, and later changes may name those keys.
 
-Whether a batch is accepted depends on every batch accepted before it (the
-totals it is judged against and the keys it may name), so the replay itself
-is an ordered fold. Before it, every batch that fails whatever came before
-it is decided in parallel: a row that is invalid on its own, names a key
-that can never exist, or is over the limit even under a lower bound of its
-vehicle's total that holds in every history. Such batches change nothing,
-so only the remaining batches reach the fold, which sees their change rows
-and the slice of state they touch - the services they name and the totals
-of the vehicles involved, pre-aggregated on the cluster - never the
-service table. The new snapshot is then built with distributed joins: stored
-services, minus the ids the accepted changes touch, plus the last accepted
-version of each touched id.
+Whether a batch is accepted depends on the batches accepted before it. All
+batches are therefore judged at once, in rounds: each against the history
+that the last round's verdicts imply. A round settles at least the first batch
+whose verdict was still wrong, as everything before that one is right, so the
+rounds end, and they end with the verdicts of a replay in order. In practice a
+few rounds do, because few batches meet on a vehicle that is near its limit.
+
+A round is joins and running sums over the change rows alone. The service
+table is read once before, for the services and vehicles that changes name, and
+once after, for the new snapshot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
-from convoy.operators.changes import prior_running_total
+from convoy.operators.keys import dense_number
 from convoy.operators.limits import active_threshold, over_limit
+from convoy.operators.sequence import carried_before
 from convoy.plans.finance import cost_by_vehicle
 from convoy.plans.maintenance import MAINTENANCE_COLUMNS, mark_under_maintenance, recompute_vehicle_totals
 from convoy.session import work_path
 from convoy.sources.tables import FleetTables
 
-OUTCOME_SCHEMA = ("change_id long, batch_id long, seq int, op string, accepted boolean, "
-                  "reason string, new_id long")
-
-
-def _replay(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ordered fold over all batches; yields one outcome row per change."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    changes = rows[rows["kind"] == "chg"].sort_values(["batch_id", "seq", "change_id"])
-    services = {int(r.maintenance_id): (r.vehicle_id, Decimal(r.cost))
-                for r in rows[rows["kind"] == "svc"].itertuples()}
-    totals = {int(r.vehicle_id): Decimal(r.total) for r in rows[rows["kind"] == "veh"].itertuples()}
-    threshold = rows["threshold"].dropna()
-    threshold = Decimal(threshold.iloc[0]) if len(threshold) else None
-    next_id = int(rows["max_id"].dropna().iloc[0]) + 1 if rows["max_id"].notna().any() else 1
-    out = []
-    for batch_id, batch in changes.groupby("batch_id", sort=True):
-        overlay: dict[int, tuple | None] = {}
-        local_tot: dict[int, Decimal] = {}
-        pending = next_id
-        failed, reason, new_ids = None, None, {}
-
-        def service(sid):
-            if sid in overlay:
-                return overlay[sid]
-            return services.get(sid)
-
-        def total(v):
-            return local_tot.get(v, totals.get(v, Decimal(0)))
-
-        def move(v, delta):
-            if v is not None and not pd.isna(v):
-                local_tot[int(v)] = total(int(v)) + delta
-
-        for r in batch.itertuples():
-            op = r.op
-            sid = None if pd.isna(r.maintenance_id) else int(r.maintenance_id)
-            has_values = not (pd.isna(r.vehicle_id) or pd.isna(r.maintenance_date) or pd.isna(r.cost))
-            if op not in ("INSERT", "UPDATE", "DELETE"):
-                reason = "unknown operation"
-            elif op in ("INSERT", "UPDATE") and not has_values:
-                reason = "missing vehicle, date or cost"
-            elif op in ("INSERT", "UPDATE") and Decimal(r.cost) < 0:
-                reason = "negative cost"
-            elif op in ("INSERT", "UPDATE") and not r.vehicle_known:
-                reason = "unknown vehicle"
-            elif op in ("UPDATE", "DELETE") and (sid is None or service(sid) is None):
-                reason = "absent service"
-            elif op in ("INSERT", "UPDATE") and threshold is not None and total(int(r.vehicle_id)) > threshold:
-                reason = "over spending limit"
-            if reason:
-                failed = r.change_id
-                break
-            if op == "INSERT":
-                new_ids[r.change_id] = pending
-                overlay[pending] = (int(r.vehicle_id), Decimal(r.cost))
-                move(r.vehicle_id, Decimal(r.cost))
-                pending += 1
-            else:
-                old_vehicle, old_cost = service(sid)
-                move(old_vehicle, -old_cost)
-                if op == "UPDATE":
-                    overlay[sid] = (int(r.vehicle_id), Decimal(r.cost))
-                    move(r.vehicle_id, Decimal(r.cost))
-                else:
-                    overlay[sid] = None
-        accepted = failed is None
-        if accepted:
-            for sid, value in overlay.items():
-                if value is None:
-                    services.pop(sid, None)
-                else:
-                    services[sid] = value
-            totals.update(local_tot)
-            next_id = pending
-        for r in batch.itertuples():
-            out.append({"change_id": r.change_id, "batch_id": batch_id, "seq": r.seq, "op": r.op,
-                        "accepted": accepted,
-                        "reason": reason if r.change_id == failed else None,
-                        "new_id": new_ids.get(r.change_id) if accepted else None})
-    yield pd.DataFrame(out, columns=["change_id", "batch_id", "seq", "op", "accepted", "reason", "new_id"])
-
-
-POSITION_BITS = 20  # a change's global position: batch_id << 20 | seq (seq below 2**20)
-
-
-def _position() -> F.Column:
-    return F.shiftleft(F.col("batch_id").cast("long"), POSITION_BITS) + F.col("seq").cast("long")
-
-
-def certain_failures(maintenance: DataFrame, chg: DataFrame, limits: DataFrame) -> DataFrame:
-    """(change_id, batch_id, seq, reason) for rows that fail in every history.
-
-    A service of vehicle v that no update or delete before a row has named
-    still carries its stored cost there; every other service now on v got
-    there through an accepted insert or update, whose cost is not negative.
-    So stored(v) minus the positive stored costs of v's services named
-    before the row bounds v's total from below, and a row over the limit on
-    that bound fails however the earlier batches went. Keys at or below the
-    stored maximum that are not stored never appear, and neither do keys
-    beyond the maximum plus every insert in the log.
-    """
-    write = F.col("op").isin("INSERT", "UPDATE")
-    named = F.col("op").isin("UPDATE", "DELETE")
-    max_id = maintenance.agg(F.max("maintenance_id")).scalar()
-    inserts = chg.where(F.col("op") == "INSERT").agg(F.count(F.lit(1))).scalar()
-    stored = maintenance.select("maintenance_id", F.col("vehicle_id").alias("_sv"), F.col("cost").alias("_sc"))
-    rows = (chg.withColumn("_pos", _position())
-            .join(stored.select("maintenance_id", F.lit(True).alias("_stored")), "maintenance_id", "left"))
-    first_named = (rows.where(named & F.col("maintenance_id").isNotNull()).groupBy("maintenance_id")
-                   .agg(F.min("_pos").alias("_first")))
-    events = (stored.join(first_named, "maintenance_id")
-              .select(F.col("_sv").alias("vehicle_id"), F.col("_first").alias("_pos"),
-                      F.greatest(F.col("_sc"), F.lit(0)).alias("delta")))
-    probes = rows.where(write & F.col("vehicle_id").isNotNull()).select(
-        "vehicle_id", "_pos", F.col("change_id").alias("_probe_id"))
-    removed = prior_running_total(events, probes, ["vehicle_id"], "_pos", out="_removed")
-    totals = cost_by_vehicle(maintenance).select("vehicle_id", F.col("cost").alias("_stored_total"))
-    bound = (probes.join(removed, "_probe_id").join(totals, "vehicle_id", "left")
-             .select(F.col("_probe_id").alias("change_id"),
-                     (F.coalesce("_stored_total", F.lit(0)) - F.col("_removed")).alias("_lower_bound")))
-    rows = rows.join(bound, "change_id", "left")
+SLICE_ROWS = 100_000  # changes of one vehicle or service that a task may hold in order
+
+
+def writes() -> Column:
+    """Whether a change brings new values."""
+    return F.col("op").isin("INSERT", "UPDATE")
+
+
+def names_service() -> Column:
+    return F.col("op").isin("UPDATE", "DELETE")
+
+
+def own_failure() -> Column:
+    """Why a change fails whatever came before it, or null."""
     missing = F.col("vehicle_id").isNull() | F.col("maintenance_date").isNull() | F.col("cost").isNull()
-    reason = (F.when(~F.col("op").isin("INSERT", "UPDATE", "DELETE"), F.lit("unknown operation"))
-              .when(write & missing, F.lit("missing vehicle, date or cost"))
-              .when(write & (F.col("cost") < 0), F.lit("negative cost"))
-              .when(write & ~F.col("vehicle_known"), F.lit("unknown vehicle"))
-              .when(named & (F.col("maintenance_id").isNull()
-                             | ((F.col("maintenance_id") <= F.lit(max_id)) & F.col("_stored").isNull())
-                             | (F.col("maintenance_id") > F.lit(max_id) + F.lit(inserts))),
-                    F.lit("absent service"))
-              .when(write & over_limit("_lower_bound", active_threshold(limits)), F.lit("over spending limit")))
-    return rows.select("change_id", "batch_id", "seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (F.when(~F.col("op").isin("INSERT", "UPDATE", "DELETE"), "unknown operation")
+            .when(writes() & missing, "missing vehicle, date or cost")
+            .when(writes() & (F.col("cost") < 0), "negative cost")
+            .when(writes() & ~F.col("vehicle_known"), "unknown vehicle")
+            .when(names_service() & F.col("maintenance_id").isNull(), "absent service"))
+
+
+def prepared_changes(maintenance: DataFrame, changes: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The changes in order of application, with the stored state they refer to."""
+    known = vehicles.select("vehicle_id", F.lit(True).alias("vehicle_known")).distinct()
+    stored = maintenance.select("maintenance_id", F.struct(F.col("vehicle_id").alias("vehicle"), "cost",
+                                                           F.lit(True).alias("exists")).alias("stored"))
+    rows = (changes.withColumn("op", N.change_op("op"))
+            .join(known, "vehicle_id", "left").withColumn("vehicle_known", F.coalesce("vehicle_known", F.lit(False)))
+            .withColumn("own_failure", own_failure())
+            .select("change_id", "batch_id", "seq", "op", "maintenance_id", "vehicle_id", "cost", "own_failure")
+            .join(stored, "maintenance_id", "left"))
+    return dense_number(rows, ["batch_id", "seq", "change_id"], out="place")
+
+
+def judged(rows: DataFrame, accepted: DataFrame, totals: DataFrame, max_id: Column, threshold: Column) -> DataFrame:
+    """Each change with ``failure``, the reason it fails after the ``accepted`` batches before it.
+
+    A change also sees the earlier ones of its own batch, accepted or not.
+    """
+    grain = F.floor(F.col("place") / SLICE_ROWS)
+    batch = Window.partitionBy("batch_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    is_new = (F.col("op") == "INSERT").cast("long")
+    x = (rows.join(accepted, "batch_id").withColumn("counted", F.when(F.col("accepted"), is_new))
+         .withColumn("all", F.lit(0)))
+    x = carried_before(x, ["all"], "place", grain, sums={"earlier": "counted"})
+    # A rejected batch counts its own inserts on from those accepted before it.
+    own = F.when(~F.col("accepted"), F.coalesce(F.sum(is_new).over(batch), F.lit(0))).otherwise(0)
+    x = (x.withColumn("new_id", F.when(F.col("op") == "INSERT", max_id + F.col("earlier") + own + 1))
+         .withColumn("service", F.coalesce("new_id", "maintenance_id", -F.col("place"))))
+
+    # The service as the change finds it: as left by its batch, else by accepted ones, else as stored.
+    left = F.struct(F.when(writes(), F.col("vehicle_id")).alias("vehicle"), F.when(writes(), F.col("cost")).alias("cost"),
+                    writes().alias("exists"))
+    x = x.withColumn("left", left).withColumn("left_accepted", F.when(F.col("accepted"), F.col("left")))
+    x = carried_before(x, ["service"], "place", grain, lasts={"found": "left_accepted"})
+    x = (x.withColumn("found", F.coalesce(F.lag("left").over(Window.partitionBy("service", "batch_id").orderBy("place")),
+                                          "found", "stored"))
+         .withColumn("absent", names_service() & ~F.coalesce("found.exists", F.lit(False))))
+
+    # What it adds to its vehicle's total and takes from that of the vehicle the service was on.
+    taken = F.when(names_service() & F.col("found.exists"), -F.col("found.cost"))
+    added = F.when(writes(), F.col("cost"))
+    same = F.col("vehicle_id").eqNullSafe(F.col("found.vehicle"))
+    money = "decimal(20,2)"
+    moves = F.array(
+        F.struct(F.when(writes(), F.col("vehicle_id")).alias("vehicle_id"), writes().alias("asks"),
+                 (F.coalesce(added, F.lit(0)) + F.when(same, F.coalesce(taken, F.lit(0))).otherwise(0)).cast(money)
+                 .alias("delta")),
+        F.struct(F.when(~same | ~writes(), F.col("found.vehicle")).alias("vehicle_id"), F.lit(False).alias("asks"),
+                 taken.cast(money).alias("delta")))
+    events = (x.select("place", "batch_id", "accepted", F.explode(moves).alias("m"))
+              .select("place", "batch_id", "accepted", "m.*").where("vehicle_id is not null and (asks or delta is not null)")
+              .withColumn("delta_accepted", F.when(F.col("accepted"), F.col("delta"))))
+    events = carried_before(events, ["vehicle_id"], "place", grain, sums={"prior": "delta_accepted"})
+    in_batch = (Window.partitionBy("vehicle_id", "batch_id").orderBy("place")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    own = F.when(~F.col("accepted"), F.coalesce(F.sum("delta").over(in_batch), F.lit(0))).otherwise(0)
+    over = (events.withColumn("prior", F.col("prior") + own).where("asks").join(totals, "vehicle_id", "left")
+            .where(over_limit(F.coalesce("total", F.lit(0)) + F.col("prior"), threshold))
+            .select("place", F.lit(True).alias("over")))
+    failure = F.coalesce("own_failure", F.when(F.col("absent"), "absent service"),
+                         F.when(F.col("over"), "over spending limit"))
+    return x.join(over, "place", "left").withColumn("failure", failure)
 
 
 def replay_outcomes(maintenance: DataFrame, changes: DataFrame, vehicles: DataFrame,
                     limits: DataFrame) -> DataFrame:
-    """(change_id, batch_id, seq, op, accepted, reason, new_id) per change."""
-    chg = changes.withColumn("op", N.change_op("op"))
-    known = vehicles.select("vehicle_id").distinct().withColumn("vehicle_known", F.lit(True))
-    chg = (chg.join(known, "vehicle_id", "left")
-           .withColumn("vehicle_known", F.coalesce("vehicle_known", F.lit(False))))
-    every = chg.checkpoint(eager=True)
-    certain = certain_failures(maintenance, every, limits)
-    doomed = (certain.groupBy("batch_id")
-              .agg(F.min_by(F.struct("change_id", "reason"), "seq").alias("_first")).checkpoint(eager=True))
-    decided = (every.join(doomed, "batch_id")
-               .select("change_id", "batch_id", "seq", "op", F.lit(False).alias("accepted"),
-                       F.when(F.col("change_id") == F.col("_first.change_id"), F.col("_first.reason"))
-                       .alias("reason"), F.lit(None).cast("long").alias("new_id")))
-    chg = every.join(doomed.select("batch_id"), "batch_id", "left_anti")
-    named = chg.where(F.col("op").isin("UPDATE", "DELETE")).select("maintenance_id").distinct()
-    svc = maintenance.join(named, "maintenance_id", "left_semi").select("maintenance_id", "vehicle_id", "cost")
-    touched = (chg.select("vehicle_id").unionByName(svc.select("vehicle_id"))
-               .where(F.col("vehicle_id").isNotNull()).distinct())
-    veh = (cost_by_vehicle(maintenance).join(touched, "vehicle_id", "left_semi")
-           .select("vehicle_id", F.col("cost").alias("total")))
-    common = {"threshold": active_threshold(limits), "max_id": maintenance.agg(F.max("maintenance_id")).scalar()}
-    cols = ["kind", "change_id", "batch_id", "seq", "op", "maintenance_id", "vehicle_id", "maintenance_date",
-            "cost", "vehicle_known", "total"]
-    typed = {"change_id": "long", "batch_id": "long", "seq": "int", "op": "string", "maintenance_id": "long",
-             "vehicle_id": "long", "maintenance_date": "timestamp_ntz", "cost": "decimal(10,2)",
-             "vehicle_known": "boolean", "total": "decimal(20,2)"}
-
-    def shape(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"), *[
-            (F.col(c) if c in df.columns else F.lit(None)).cast(typed[c]).alias(c) for c in cols[1:]])
-
-    stacked = shape(chg, "chg").unionByName(shape(svc, "svc")).unionByName(shape(veh, "veh"))
-    stacked = stacked.withColumns({k: v for k, v in common.items()})
-    # One ordered replay over the undecided batches and their state slice.
-    replayed = stacked.groupBy(F.lit(0).alias("_log")).applyInPandas(
-        lambda key, pdf: next(_replay(iter([pdf]))), OUTCOME_SCHEMA)
-    return replayed.unionByName(decided)
+    """(change_id, batch_id, seq, op, accepted, reason, new_id) per change.
+
+    ``reason`` stands at the first change of a rejected batch that fails.
+    """
+    rows = prepared_changes(maintenance, changes, vehicles).checkpoint(eager=True)
+    touched = rows.select("vehicle_id").union(rows.select("stored.vehicle")).distinct()
+    totals = (cost_by_vehicle(maintenance).join(touched, "vehicle_id", "left_semi")
+              .select("vehicle_id", F.col("cost").alias("total")).checkpoint(eager=True))
+    max_id = F.coalesce(maintenance.agg(F.max("maintenance_id")).scalar(), F.lit(0))
+    accepted = rows.groupBy("batch_id").agg((F.count("own_failure") == 0).alias("accepted"))
+    while True:
+        verdicts = judged(rows, accepted, totals, max_id, active_threshold(limits)).checkpoint(eager=True)
+        batches = (verdicts.groupBy("batch_id", "accepted")
+                   .agg(F.min(F.when(F.col("failure").isNotNull(), F.col("place"))).alias("first"))
+                   .withColumn("passes", F.col("first").isNull()))
+        if batches.where("accepted != passes").isEmpty():
+            return (verdicts.join(batches.select("batch_id", "first"), "batch_id")
+                    .select("change_id", "batch_id", "seq", "op", "accepted",
+                            F.when(F.col("place") == F.col("first"), F.col("failure")).alias("reason"),
+                            F.when(F.col("accepted"), F.col("new_id")).alias("new_id")))
+        accepted = batches.select("batch_id", F.col("passes").alias("accepted"))
 
 
 def apply_outcomes(maintenance: DataFrame, changes: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.functions import normalize as N
+from convoy.operators.sequence import carried_before
 from convoy.sources.tables import FleetTables
 from convoy.plans.sql_fragments import status_case
 
@@ -78,3 +79,35 @@ SELECT shipment_id,
   MIN(changed_at) AS first_changed_at, MAX(changed_at) AS last_changed_at
 FROM l GROUP BY shipment_id
 """
+
+
+# --- shipment_status_periods -----------------------------------------------------
+
+def shipment_status_periods(log: DataFrame) -> DataFrame:
+    """Which status each shipment had from when to when, by the reports of both sites.
+
+    Neighbouring reports of the same status are one period. The status before
+    and the next period are carried from month to month, so a shipment with a
+    flood of reports is not sorted in one task.
+    """
+    rows = (normalized_log(log).where("status is not null").groupBy("shipment_id", "changed_at")
+            .agg(F.max(F.struct("log_id", "status"))["status"].alias("status")))
+    month = F.trunc("changed_at", "month")
+    starts = (carried_before(rows, ["shipment_id"], "changed_at", month, lasts={"before": "status"})
+              .where("before is null or before <> status"))
+    return (carried_before(starts, ["shipment_id"], "changed_at", month, lasts={"valid_to": "changed_at"}, descending=True)
+            .select("shipment_id", F.col("changed_at").alias("valid_from"), "valid_to", "status"))
+
+
+def shipment_status_periods_job(spark: SparkSession, base: str) -> DataFrame:
+    return shipment_status_periods(FleetTables(spark, base).shipment_status_log)
+
+
+SHIPMENT_STATUS_PERIODS_SQL = f"""
+WITH l AS (SELECT DISTINCT shipment_id, log_id, changed_at, {status_case('status')} AS status FROM shipment_status_log),
+u AS (SELECT * FROM l WHERE status IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY shipment_id, changed_at ORDER BY log_id DESC) = 1),
+p AS (SELECT * FROM u QUALIFY status IS DISTINCT FROM LAG(status) OVER (PARTITION BY shipment_id ORDER BY changed_at))
+SELECT shipment_id, changed_at AS valid_from,
+  LEAD(changed_at) OVER (PARTITION BY shipment_id ORDER BY changed_at) AS valid_to, status FROM p
+"""

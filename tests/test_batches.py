@@ -4,8 +4,14 @@ from decimal import Decimal
 import pytest
 
 from convoy.plans import batches
+from convoy.sources.tables import FleetTables
 from tests.conftest import data_dir, normalized_rows
 
+MAINTENANCE = ("maintenance_id long, vehicle_id long, maintenance_date timestamp_ntz, cost decimal(10,2), "
+               "description string")
+CHANGES = ("change_id long, batch_id long, seq int, op string, maintenance_id long, vehicle_id long, "
+           "maintenance_date timestamp_ntz, cost decimal(10,2), description string, changed_at timestamp_ntz")
+
 
 def brute_force_snapshot(con):
     """Apply every batch in order against the whole service table."""
@@ -13,7 +19,7 @@ def brute_force_snapshot(con):
 
 
 def brute_force_replay(con):
-    """(final services, accepted batch ids) from a plain in-order replay."""
+    """(final services, accepted batch ids, first failing change of the others) from a plain in-order replay."""
     services = {r[0]: list(r[1:]) for r in con.execute(
         "SELECT DISTINCT maintenance_id, vehicle_id, maintenance_date, cost, description FROM maintenance").fetchall()}
     vehicles = {r[0] for r in con.execute("SELECT vehicle_id FROM vehicles").fetchall()}
@@ -22,7 +28,7 @@ def brute_force_replay(con):
         "SELECT DISTINCT change_id, batch_id, seq, upper(trim(op)), maintenance_id, vehicle_id, maintenance_date, "
         "cost, description FROM maintenance_changes ORDER BY batch_id, seq, change_id").fetchall()
     next_id = max(services) + 1
-    accepted = set()
+    accepted, failed = set(), {}
     by_batch = {}
     for c in changes:
         by_batch.setdefault(c[1], []).append(c)
@@ -30,7 +36,7 @@ def brute_force_replay(con):
         trial = {k: list(v) for k, v in services.items()}
         trial_next = next_id
         ok = True
-        for _, _, _, op, mid, vid, date, cost, desc in by_batch[b]:
+        for change, _, _, op, mid, vid, date, cost, desc in by_batch[b]:
             if op in ("INSERT", "UPDATE"):
                 if vid is None or date is None or cost is None or cost < 0 or vid not in vehicles:
                     ok = False
@@ -56,7 +62,9 @@ def brute_force_replay(con):
         if ok:
             services, next_id = trial, trial_next
             accepted.add(b)
-    return [(k, *v) for k, v in services.items()], accepted
+        else:
+            failed[b] = change
+    return [(k, *v) for k, v in services.items()], accepted, failed
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -92,16 +100,26 @@ def test_failing_row_discards_its_batch_and_new_keys_follow_order(spark, tmp_pat
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_batches_decided_in_parallel_are_rejected_by_the_replay(spark, duck, sf):
-    from pyspark.sql import functions as F
-
-    from convoy.functions import normalize as N
-    from convoy.sources.tables import FleetTables
+def test_log_names_the_first_change_that_fails_in_order(spark, duck, sf):
     t = FleetTables(spark, data_dir(sf))
-    chg = t.maintenance_changes.withColumn("op", N.change_op("op"))
-    known = t.vehicles.select("vehicle_id").distinct().withColumn("vehicle_known", F.lit(True))
-    chg = chg.join(known, "vehicle_id", "left").withColumn("vehicle_known", F.coalesce("vehicle_known", F.lit(False)))
-    decided = {r.batch_id for r in batches.certain_failures(t.maintenance, chg, t.business_limits)
-               .select("batch_id").distinct().collect()}
-    _, accepted = brute_force_replay(duck(data_dir(sf)))
-    assert decided and not (decided & accepted)
+    outcomes = batches.replay_outcomes(t.maintenance, t.maintenance_changes, t.vehicles, t.business_limits).collect()
+    _, accepted, failed = brute_force_replay(duck(data_dir(sf)))
+    assert {r.batch_id for r in outcomes if r.accepted} == accepted
+    assert {r.batch_id: r.change_id for r in outcomes if r.reason} == failed
+
+
+def test_verdicts_that_depend_on_each_other(spark):
+    """Each batch decides the next one: the first is rejected, so the second passes, so the third is rejected."""
+    day = dt.datetime(2024, 1, 1)
+    maint = spark.createDataFrame([(1, 1, day, Decimal(100), None), (2, 9, day, Decimal(999), None)], MAINTENANCE)
+    vehicles = spark.createDataFrame([(v,) for v in range(1, 10)], "vehicle_id long")
+    limits = spark.createDataFrame([("R1", Decimal(150), "Y")], "rule_key string, threshold decimal(20,2), active string")
+    rows = [(1, 1, 1, "INSERT", None, 1, Decimal(200)), (2, 1, 2, "INSERT", None, 9, Decimal(1))]
+    for batch in range(2, 8):
+        rows += [(2 * batch, batch, 2 ** 20 + 1, "INSERT", None, batch - 1, Decimal(0)),
+                 (2 * batch + 1, batch, 2 ** 20 + 2, "INSERT", None, batch, Decimal(200))]
+    changes = spark.createDataFrame([(*r[:6], day, r[6], "", day) for r in rows], CHANGES)
+    got = batches.replay_outcomes(maint, changes, vehicles, limits).collect()
+    assert {r.batch_id for r in got if r.accepted} == {2, 4, 6}
+    assert sorted(r.new_id for r in got if r.accepted) == list(range(3, 9))
+    assert {r.change_id for r in got if r.reason} == {2, 6, 10, 14}
