@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoy.sources.commits import commit
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -95,8 +97,15 @@ def orphans(child: DataFrame, col: str, parent_keys: DataFrame) -> DataFrame:
     return child.join(missing, col, "left_semi")
 
 
-def validated_append(target: DataFrame, batch: DataFrame, violations: DataFrame) -> tuple[DataFrame, bool]:
-    """All-or-nothing append: the batch joins the target only when it has no
-    violations. Returns the next snapshot and whether the batch was taken."""
-    clean = violations.isEmpty()
-    return (target.unionByName(batch) if clean else target), clean
+def validated_append(spark: SparkSession, root: str, name: str, batch: DataFrame,
+                     checks: list[tuple[str, Column]]) -> DataFrame:
+    """Append ``batch`` to the lasting table ``name`` under ``root`` if no row breaks a rule.
+
+    Otherwise the table stays as it is. Returns the rows at fault, each with
+    ``broken``, the names of its rules; none means that the batch was taken.
+    """
+    checked = batch.withColumn("broken", broken_rules(checks)).checkpoint(eager=True)
+    faulty = checked.where(F.size("broken") > 0)
+    if faulty.isEmpty():
+        commit(spark, root, append={name: checked.drop("broken")})
+    return faulty

@@ -1,23 +1,24 @@
 """Dispatching: dispatch requests become a shipment and a linked payment each.
 
 An accepted request (vehicle, driver and route all exist) becomes a
-two-day 'In Transit' shipment and a 10,000.00 'Mobile Money' payment. New
-shipments and payments are two partitions of one dataset, appended by a single
-write job, so both land when it commits or neither does. Keys continue the
-existing serial keys in request order (range offsets, no single-task
-numbering), and are checkpointed before anything is written.
+two-day 'In Transit' shipment and a 10,000.00 'Mobile Money' payment. They are
+appended to two lasting tables in one commit, so both land or neither does.
+Keys continue those of the stored and the appended rows in request order
+(range offsets, no single-task numbering), and are checkpointed before
+anything is written.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convoy.operators.keys import dense_number
 from convoy.session import work_path
+from convoy.sources.commits import commit, read_committed
 from convoy.sources.tables import SCHEMAS, FleetTables
 
 DISPATCH_AMOUNT = Decimal("10000.00")
@@ -50,14 +51,20 @@ def accept_requests(requests: DataFrame, vehicles: DataFrame, drivers: DataFrame
 def dispatch_with_payment(requests: DataFrame, shipments: DataFrame, payments: DataFrame,
                           vehicles: DataFrame, drivers: DataFrame, routes: DataFrame,
                           path: str) -> DataFrame:
-    """Accept requests naming known vehicles, drivers and routes; write each
-    as a two-day shipment with a linked 10,000.00 Mobile Money payment, both
-    in one commit; list the rejected requests. Returns the pairs as read back
-    from the two tables, which ``appended`` gives one by one."""
+    """Accept requests naming known vehicles, drivers and routes; append each
+    as a two-day shipment with a linked 10,000.00 Mobile Money payment to the
+    tables under ``path``, both in one commit; list the rejected requests.
+    Returns the pairs added. ``appended`` gives all rows that the tables hold."""
+    spark = requests.sparkSession
     accepted, rejected = accept_requests(requests, vehicles, drivers, routes)
     ranked = dense_number(accepted, ["request_id"], out="rank")  # checkpointed keys
-    ship_base = shipments.agg(F.coalesce(F.max("shipment_id"), F.lit(0))).scalar()
-    pay_base = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0))).scalar()
+
+    def last_key(stored: DataFrame, table: str, key: str) -> Column:
+        return stored.select(key).union(appended(spark, path, table).select(key)).agg(
+            F.coalesce(F.max(key), F.lit(0))).scalar()
+
+    ship_base = last_key(shipments, "shipments", "shipment_id")
+    pay_base = last_key(payments, "payments", "payment_id")
     start = F.date_trunc("day", F.col("requested_at")).cast("timestamp_ntz")
     dispatched = ranked.select(
         "request_id",
@@ -70,24 +77,16 @@ def dispatch_with_payment(requests: DataFrame, shipments: DataFrame, payments: D
         F.lit(DISPATCH_AMOUNT).cast("decimal(10,2)").alias("amount"),
         F.lit(DISPATCH_METHOD).alias("method"),
         start.alias("payment_date"))
-    table = F.explode(F.array(*[F.lit(t) for t in APPENDED_TABLES])).alias("table")
-    own = lambda c: F.when(F.col("table").isin(*[t for t in APPENDED_TABLES if c in SCHEMAS[t].names]), F.col(c))
-    records = dispatched.select("*", table).withColumns({c: own(c) for c in dispatched.columns if c != "request_id"})
-    records.write.mode("errorifexists").partitionBy("table").parquet(f"{path}/appended")
-    rejected.write.mode("errorifexists").parquet(f"{path}/rejected_requests")
-    spark = requests.sparkSession
-    return (appended(spark, path, "shipments")
-            .join(appended(spark, path, "payments").drop("shipment_id"), "request_id").select(*OUTPUT_COLUMNS))
+    new = {table: dispatched.select("request_id", *SCHEMAS[table].names) for table in APPENDED_TABLES}
+    written = commit(spark, path, append={**new, "rejected_requests": rejected})
+    return (written["shipments"].join(written["payments"].drop("shipment_id"), "request_id").select(*OUTPUT_COLUMNS))
 
 
 def appended(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The rows that a dispatch run added to ``table`` (shipments or payments),
+    """The rows that dispatching has added to ``table`` (shipments or payments),
     and the request each is for."""
-    fields = {f.name: f.dataType for t in APPENDED_TABLES for f in SCHEMAS[t].fields}
-    schema = T.StructType([T.StructField(c, t) for c, t in
-                           {"request_id": T.LongType(), **fields, "table": T.StringType()}.items()])
-    return (spark.read.schema(schema).parquet(f"{path}/appended").where(F.col("table") == table)
-            .select("request_id", *SCHEMAS[table].names))
+    return read_committed(spark, path, table, T.StructType([T.StructField("request_id", T.LongType()),
+                                                            *SCHEMAS[table].fields]))
 
 
 def dispatch_with_payment_job(spark: SparkSession, base: str) -> DataFrame:

@@ -38,7 +38,8 @@ def refresh_shipments_from_log(spark: SparkSession, shipments: DataFrame, log: D
     path = f"{root}/shipments"
     month = F.coalesce(F.date_format("start_date", "yyyy-MM"), F.lit("none"))
     laid_out = shipments.select(*SCHEMAS["shipments"].names, month.alias("start_month"))
-    laid_out.repartition("start_month", F.pmod("shipment_id", F.lit(8))).write.partitionBy("start_month").mode("ignore").parquet(path)
+    (laid_out.repartition("start_month", F.pmod("shipment_id", F.lit(8)))
+     .write.partitionBy("start_month").mode("ignore").parquet(path))
     read = lambda: spark.read.schema(laid_out.schema).parquet(path)
     reports = last_reports(log).checkpoint(eager=True)
     now = read()
@@ -53,7 +54,7 @@ def refresh_shipments_from_log(spark: SparkSession, shipments: DataFrame, log: D
     if not rewritten.isEmpty():
         (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("start_month")
          .parquet(path))
-    (reports.join(now, "shipment_id", "left_anti").write.mode("overwrite").parquet(f"{root}/unmatched_reports"))
+    reports.join(read(), "shipment_id", "left_anti").write.mode("overwrite").parquet(f"{root}/unmatched_reports")
     return read().select(*SCHEMAS["shipments"].names)
 
 

@@ -28,12 +28,18 @@ def _newest(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
     return row["version"], row["tables"]
 
 
+def _read(spark: SparkSession, root: str, name: str, folders: list[str], schema: T.StructType | str) -> DataFrame:
+    columns = spark.createDataFrame([], schema).columns
+    return (spark.read.option("basePath", f"{root}/{name}").schema(schema)
+            .parquet(*[f"{root}/{name}/{folder}" for folder in folders]).select(*columns))
+
+
 def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType | str) -> DataFrame:
     """The rows of table ``name`` under ``root``; none if nothing was ever committed to it."""
     folders = _newest(spark, root)[1].get(name)
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+    return _read(spark, root, name, folders, schema)
 
 
 def commit(spark: SparkSession, root: str, append: dict[str, DataFrame] | None = None,
@@ -46,9 +52,9 @@ def commit(spark: SparkSession, root: str, append: dict[str, DataFrame] | None =
     version, tables = _newest(spark, root)
     written = {}
     for name, df in {**(append or {}), **(replace or {})}.items():
-        folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{root}/{folder}")
+        folder = f"commit=c{uuid.uuid4().hex}"
+        df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{root}/{name}/{folder}")
         tables[name] = [folder] if name in (replace or {}) else [*tables.get(name, []), folder]
-        written[name] = spark.read.schema(df.schema).parquet(f"{root}/{folder}")
+        written[name] = _read(spark, root, name, [folder], df.schema)
     spark.createDataFrame([(version + 1, tables)], LOG).coalesce(1).write.mode("append").parquet(f"{root}/_log")
     return written

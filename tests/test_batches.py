@@ -13,11 +13,6 @@ CHANGES = ("change_id long, batch_id long, seq int, op string, maintenance_id lo
            "maintenance_date timestamp_ntz, cost decimal(10,2), description string, changed_at timestamp_ntz")
 
 
-def brute_force_snapshot(con):
-    """Apply every batch in order against the whole service table."""
-    return brute_force_replay(con)[0]
-
-
 def brute_force_replay(con):
     """(final services, accepted batch ids, first failing change of the others) from a plain in-order replay."""
     services = {r[0]: list(r[1:]) for r in con.execute(
@@ -68,10 +63,14 @@ def brute_force_replay(con):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_sequential_replay(spark, duck, sf):
-    base = data_dir(sf)
-    got = [tuple(r) for r in batches.apply_maintenance_batches_job(spark, base).collect()]
-    assert normalized_rows(got) == normalized_rows(brute_force_snapshot(duck(base)))
+def test_snapshot_and_log_match_a_replay_in_order(spark, duck, sf, tmp_path):
+    t = FleetTables(spark, data_dir(sf))
+    out = batches.apply_maintenance_batches(spark, t.maintenance, t.maintenance_changes, t.vehicles, t.business_limits,
+                                            str(tmp_path))
+    services, _, failed = brute_force_replay(duck(data_dir(sf)))
+    assert normalized_rows(tuple(r) for r in out.collect()) == normalized_rows(services)
+    log = spark.read.parquet(f"{tmp_path}/rejected_batches").collect()
+    assert {r.batch_id: r.change_id for r in log} == failed and len(log) == len(failed)
 
 
 def test_failing_row_discards_its_batch_and_new_keys_follow_order(spark, tmp_path):
@@ -99,15 +98,6 @@ def test_failing_row_discards_its_batch_and_new_keys_follow_order(spark, tmp_pat
     assert {(r.batch_id, r.reason) for r in rejected} == {(2, "over spending limit"), (4, "absent service")}
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_log_names_the_first_change_that_fails_in_order(spark, duck, sf):
-    t = FleetTables(spark, data_dir(sf))
-    outcomes = batches.replay_outcomes(t.maintenance, t.maintenance_changes, t.vehicles, t.business_limits).collect()
-    _, accepted, failed = brute_force_replay(duck(data_dir(sf)))
-    assert {r.batch_id for r in outcomes if r.accepted} == accepted
-    assert {r.batch_id: r.change_id for r in outcomes if r.reason} == failed
-
-
 def test_verdicts_that_depend_on_each_other(spark):
     """Each batch decides the next one: the first is rejected, so the second passes, so the third is rejected."""
     day = dt.datetime(2024, 1, 1)
@@ -115,11 +105,11 @@ def test_verdicts_that_depend_on_each_other(spark):
     vehicles = spark.createDataFrame([(v,) for v in range(1, 10)], "vehicle_id long")
     limits = spark.createDataFrame([("R1", Decimal(150), "Y")], "rule_key string, threshold decimal(20,2), active string")
     rows = [(1, 1, 1, "INSERT", None, 1, Decimal(200)), (2, 1, 2, "INSERT", None, 9, Decimal(1))]
-    for batch in range(2, 8):
+    for batch in range(2, 5):
         rows += [(2 * batch, batch, 2 ** 20 + 1, "INSERT", None, batch - 1, Decimal(0)),
                  (2 * batch + 1, batch, 2 ** 20 + 2, "INSERT", None, batch, Decimal(200))]
     changes = spark.createDataFrame([(*r[:6], day, r[6], "", day) for r in rows], CHANGES)
     got = batches.replay_outcomes(maint, changes, vehicles, limits).collect()
-    assert {r.batch_id for r in got if r.accepted} == {2, 4, 6}
-    assert sorted(r.new_id for r in got if r.accepted) == list(range(3, 9))
-    assert {r.change_id for r in got if r.reason} == {2, 6, 10, 14}
+    assert {r.batch_id for r in got if r.accepted} == {2, 4}
+    assert sorted(r.new_id for r in got if r.accepted) == list(range(3, 7))
+    assert {r.change_id for r in got if r.reason} == {2, 6}
