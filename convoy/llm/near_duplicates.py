@@ -77,8 +77,10 @@ def signatures(runs: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     cell, names_all = np.concatenate(cells or [at]), np.concatenate(names or [draw])
     order = np.lexsort((np.concatenate(heights or [height]), cell))
     first = order[np.r_[True, np.diff(cell[order]) > 0]] if len(order) else order
-    # An empty coordinate gets a name that no other text has.
-    out = _mixed(np.arange(texts * COORDINATES, dtype=np.uint64) + np.random.default_rng().integers(1 << 62, dtype=np.uint64))
+    # An empty coordinate gets a name that only texts with the same runs have.
+    own = np.zeros(texts, np.uint64)
+    np.bitwise_xor.at(own, owners, _mixed(runs))
+    out = _mixed(own[:, None] + np.arange(1, COORDINATES + 1, dtype=np.uint64)).reshape(-1)
     out[cell[first]] = names_all[first]
     return out.reshape(texts, COORDINATES)
 

@@ -1,10 +1,13 @@
-"""Personal data in texts, and the words beside it that give it away.
+"""Personal data in texts, and the words in them that give it away.
 
 Patterns find e-mail and IP addresses, card numbers and phone numbers. Masking
-those is not enough when the words around them identify the same person. So
-the corpus itself is asked how much each nearby word tells about an address or
-number: their pointwise mutual information, taken as a share of all the
-information that the address or number carries. Words that disclose more than
+those is not enough when other words of a text identify the same person, as a
+surname does that the address is made of. So the corpus itself is asked how
+much each word tells about an address or number: their pointwise mutual
+information, taken as a share of all the information that the address or number
+carries. What counts is how often a word comes again, in other surroundings, in
+the texts that hold the item, so one that merely is rare tells nothing, and nor
+do near copies. Words that disclose more than
 ``GENERALISED`` are replaced by their kind, and beyond ``REMOVED`` left out.
 """
 
@@ -26,10 +29,9 @@ PATTERNS = {
 }
 # Words of letters that stand alone, not as parts of an address.
 WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}++(?![\p{N}@_%+-]|\.[\p{L}\p{N}])"
+LETTERS = r"\p{L}++"
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
-NEAR_CHARS, NEAR_WORDS = 100, 5
-LEAST_CONTEXTS = 3
-GENERALISED, REMOVED = 0.5, 0.75
+GENERALISED, REMOVED = 0.75, 0.9
 
 
 def _running_sums(lengths: Column, width: int = 1000) -> Column:
@@ -46,21 +48,15 @@ def _running_sums(lengths: Column, width: int = 1000) -> Column:
     return let(lengths, joined)
 
 
-def matches(text: Column, pattern: str, around: int = 0) -> Column:
-    """(start, end, value, before, after) of every match, in code points, the end exclusive.
-
-    ``before`` and ``after`` are up to ``around`` characters next to the match,
-    reaching no further than the neighbouring matches.
-    """
+def matches(text: Column, pattern: str) -> Column:
+    """(start, end, value) of every match, in code points, the end exclusive."""
     def placed(found: Column, between: Column) -> Column:
         ends = _running_sums(F.zip_with(F.slice(between, F.lit(1), F.size(found)), found,
                                         lambda gap, m: F.length(gap) + F.length(m)))
         return let(ends, lambda e: F.transform(found, lambda m, i: F.struct(
-            (F.get(e, i) - F.length(m)).alias("start"), F.get(e, i).alias("end"), m.alias("value"),
-            F.substring(F.get(between, i), -around, around).alias("before"),
-            F.substring(F.get(between, i + 1), 1, around).alias("after"))))
+            (F.get(e, i) - F.length(m)).alias("start"), F.get(e, i).alias("end"), m.alias("value"))))
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, none)
                .otherwise(let(F.split(text, pattern, -1), lambda between: placed(found, between))))
 
@@ -78,53 +74,52 @@ VALID = {
 
 
 def base_spans(text: Column) -> Column:
-    """All personal data with its surroundings, by kind and then by place."""
+    """All personal data, by kind and then by place."""
     def of_kind(kind: str) -> Column:
-        valid = F.filter(matches(text, PATTERNS[kind], NEAR_CHARS), lambda m: VALID[kind](m["value"]))
+        valid = F.filter(matches(text, PATTERNS[kind]), lambda m: VALID[kind](m["value"]))
         return F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), *[
-            m[part].alias(part) for part in ("start", "end", "value", "before", "after")]))
+            m[part].alias(part) for part in ("start", "end", "value")]))
 
     return F.concat(*[of_kind(kind) for kind in PATTERNS])
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """A row for each word within ``NEAR_WORDS`` words of an item of personal data."""
-    item = (found.select("_key", F.inline("spans"))
-            .withColumn("first", F.col("start") - F.length("before")))
-    # A word that touches the edge of the stretch looked at may be cut there.
-    left = F.filter(matches(F.col("before"), WORD), lambda w: (w["start"] > 0) | (F.col("first") == 0))
-    right = F.filter(matches(F.col("after"), WORD), lambda w: (w["start"] > 0) & (w["end"] < NEAR_CHARS))
-    moved = lambda words, by: F.transform(words, lambda w: F.struct(
-        (w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("word")))
-    last = let(left, lambda x: F.slice(x, F.greatest(F.size(x) - NEAR_WORDS + 1, F.lit(1)), NEAR_WORDS))
-    entity = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value"))).otherwise(F.lower("value"))
-    near = item.select("_key", F.xxhash64("kind", entity).alias("entity"), F.concat(
-        moved(last, F.col("first")), moved(F.slice(right, 1, NEAR_WORDS), F.col("end"))).alias("near"))
-    return (near.select("_key", "entity", F.xxhash64(F.transform("near", lambda w: w["word"])).alias("context"),
-                        F.explode("near").alias("w"))
-            .select("_key", "entity", "context", "w.start", "w.end", F.xxhash64("w.word").alias("word")))
-
-
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """``_key`` of each text with the ``terms`` (start, end, share) that disclose.
 
-    A pair of word and item counts once for each different context, so copies
-    add nothing, and needs ``LEAST_CONTEXTS`` of them.
+    Let a word come ``again`` times, after its first time and among other words,
+    in the texts that hold an item, and ``all`` times in the corpus. Were it
+    strewn at random, ``again / all`` would be at most those texts' part of the
+    corpus. The logarithm of how far it exceeds that part, over the logarithm
+    of one over the part, is the share of the item that the word discloses.
     """
-    near = saved(_contexts(found), "contexts")
-    items = near.groupBy("entity").agg(F.count_distinct("context").alias("_item"))
-    pairs = (near.groupBy("entity", "word").agg(F.count_distinct("context").alias("_both"))
-             .where(F.col("_both") >= LEAST_CONTEXTS))
-    words = (found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("w"))
-             .groupBy(F.xxhash64("w").alias("word")).agg(F.count(F.lit(1)).alias("_word")))
-    spaces = F.length("text") - F.length(F.translate("text", " \n", "")) + 1
-    total = found.agg(F.coalesce(F.sum(spaces), F.lit(1)).alias("n")).first()["n"]
-    by_chance = F.least(F.lit(1.0), F.col("_word") * (2 * NEAR_WORDS) / total)
-    share = F.log2(F.col("_both") / F.col("_item") / by_chance) / F.log2(F.lit(total + 1) / F.col("_item"))
-    telling = (pairs.join(items, "entity").join(words, "word").withColumn("share", share)
-               .where(F.col("share") >= GENERALISED).select("entity", "word", "share"))
-    return (near.join(telling, ["entity", "word"]).groupBy("_key", "start", "end").agg(F.max("share").alias("share"))
-            .groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "share"))).alias("terms")))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))
+    holding = saved(found.where(F.size("spans") > 0).groupBy("_key")
+                    .agg(F.first("text").alias("text"), F.first("spans").alias("spans")), "holding")
+    entity = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value"))).otherwise(F.lower("value"))
+    items = (holding.select("_key", F.size(words).alias("size"), F.inline("spans"))
+             .select("_key", "size", F.xxhash64("kind", entity).alias("entity")).distinct())
+    # Items held by the same texts get the same answers, so one stands for all of a long list.
+    sets = items.groupBy("entity").agg(F.bit_xor(F.xxhash64("_key")).alias("texts"), F.count(F.lit(1)).alias("n"))
+    items = saved(items.join(sets.groupBy("texts", "n").agg(F.min("entity").alias("entity")), "entity")
+                  .select("_key", "size", "entity"), "items")
+    around = lambda all_: F.transform(all_, lambda w, i: F.struct(
+        F.xxhash64(w).alias("word"), F.xxhash64(F.slice(all_, F.greatest(i - 1, F.lit(1)), 5)).alias("among")))
+    places = holding.select("_key", F.inline(let(words, around)))
+    counts = saved(found.select(F.explode(words).alias("w")).groupBy(F.xxhash64("w").alias("word"))
+                   .agg(F.count(F.lit(1)).alias("all")), "words")
+    total = counts.agg(F.coalesce(F.sum("all"), F.lit(1))).scalar()
+    part = items.groupBy("entity").agg((F.sum("size") / total).alias("part"))
+    share = F.log2(F.col("again") / F.col("all") / F.col("part")) / -F.log2("part")
+    telling = (items.join(places, "_key").groupBy("entity", "word")
+               .agg((F.count_distinct("among") - 1).alias("again")).where("again > 0")
+               .join(counts, "word").join(part.where("part < 1"), "entity").withColumn("share", share)
+               .where(F.col("share") >= GENERALISED))
+    placed = (holding.select("_key", F.explode(matches(F.col("text"), WORD)).alias("w"))
+              .select("_key", "w.start", "w.end", F.xxhash64(F.lower("w.value")).alias("word")))
+    shares = (items.join(telling.select("entity", "word", "share"), "entity").groupBy("_key", "word")
+              .agg(F.max("share").alias("share")))
+    return (placed.join(shares, ["_key", "word"]).groupBy("_key")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end", "share"))).alias("terms")))
 
 
 def with_private_data(docs: DataFrame) -> DataFrame:

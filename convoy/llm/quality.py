@@ -168,7 +168,8 @@ def with_verdict(counted: DataFrame) -> DataFrame:
         return rows.join(strata, F.col("lang").eqNullSafe(F.col("_lang"))
                          & F.col("source").eqNullSafe(F.col("_source")), "left").drop("_lang", "_source")
 
-    limits = robust_limits(named(light.where(~F.col("base_failed"))).select("_stratum", *FEATURES))
+    # Every step of the estimate reads the features again, and nothing else.
+    limits = robust_limits(saved(named(light.where(~F.col("base_failed"))).select("_stratum", *FEATURES), "features"))
     judged = _with_distance(named(wide), limits)
     distance = F.when(~F.col("base_failed"), F.sqrt(F.col("_d2") / F.col("_scale")))
     return (judged.withColumn("distance", distance)

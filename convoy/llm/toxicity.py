@@ -126,17 +126,18 @@ class ExampleIndex:
         return float(1 / (1 + np.exp(-(self.curve[0] * share + self.curve[1])))), evidence
 
 
-def learned_examples(examples: DataFrame, most: int = 4000) -> ExampleIndex:
-    """An index of labelled texts: ``doc_id``, ``text``, ``toxic`` (0 or 1).
+def learned_examples(docs: DataFrame, labels: DataFrame, most: int = 4000) -> ExampleIndex:
+    """An index of the texts among ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) covers.
 
     At most ``most`` of them are used, chosen by a hash of the id. Rows without
     a label are left out; an id with several labels counts as toxic if one says so.
+    The examples are chosen by their ids alone, so only their own texts are read on.
     """
-    labelled = examples.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-    chosen = (labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    labelled = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+    chosen = saved(labelled.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
+                   .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "chosen")
     listed = F.pandas_udf(listed_terms, "array<struct<term:string,n:int>>")
-    texts = labelled.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     terms = saved(texts.select("doc_id", "toxic", listed("text").alias("terms"))
                   .dropDuplicates(["doc_id"]), "examples")
     size = terms.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
@@ -180,6 +181,6 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     docs = documents(spark, base).select("doc_id", "text")
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic")
-    index = learned_examples(docs.where(~held_out).join(labels, "doc_id"))
+    index = learned_examples(docs.where(~held_out), labels)
     return with_toxicity(docs, index).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

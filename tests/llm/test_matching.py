@@ -120,12 +120,13 @@ def toxic_examples(n, seed):
 def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     columns = "doc_id long, text string, toxic int"
     odd = [(None, "blorp", 1), (9999, None, 0), (9998, "snark", None), (0, "again", None)]
-    index = toxicity.learned_examples(spark.createDataFrame(toxic_examples(400, 1) + odd, columns))
+    examples = spark.createDataFrame(toxic_examples(400, 1) + odd, columns)
+    index = toxicity.learned_examples(examples.select("doc_id", "text"), examples.select("doc_id", "toxic"))
     scored = toxicity.with_toxicity(spark.createDataFrame(toxic_examples(200, 2), columns), index).collect()
     assert sum((r["score"] >= 0.5) == r["toxic"] for r in scored) >= 195
     assert all(0 <= r["score"] <= 1 for r in toxicity.with_toxicity(odd_docs, index).collect())
     assert toxicity.with_toxicity(no_docs, index).count() == 0
-    none = toxicity.learned_examples(spark.createDataFrame([], columns))
+    none = toxicity.learned_examples(no_docs, examples)
     assert toxicity.with_toxicity(odd_docs, none).where("score > 0.5").count() == 0
 
 

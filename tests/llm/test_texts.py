@@ -85,6 +85,16 @@ def test_words_that_disclose_an_address_are_masked(spark):
         assert "Zebulon" not in r["text"] and "[EMAIL]" in r["text"] and "letter" in r["text"]
 
 
+def test_a_surname_far_from_the_address_is_masked(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(rng.choice(["the", "a", "letter", "market", "came", "went", "old", "day"]) for _ in range(n))
+    # A made-up person: the address spells the name, which stands two paragraphs before it.
+    own = f"Dear Mr Zebulon,\n\n{prose(150)} unheard {prose(50)}\n\n{prose(9)} zebulon.7@mail.example.com {prose(9)}"
+    docs = spark.createDataFrame([(i, prose(200)) for i in range(50)] + [(99, own)], "doc_id long, text string")
+    text = private_data.sanitised(private_data.with_private_data(docs)).where("doc_id = 99").first()["text"]
+    assert "ebulon" not in text and "unheard" in text and text.count("market") == own.count("market")
+
+
 def test_places_of_matches_in_many_chunks(spark):
     text = "ab1 " * 2500
     row = spark.createDataFrame([(text,)], "text string").select(private_data.matches(F.col("text"), "[0-9]").alias("m")).first()
