@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.operators.changes import delete_where, update_from
-from convoy.plans.sql_fragments import DISTINCT_FACTS, status_case
+from convoy.plans.sql_fragments import DISTINCT_FACTS, route_type_case, status_case
 from convoy.plans.status_log import normalized_log
 from convoy.functions import normalize as N
 from convoy.session import work_path
@@ -120,3 +120,43 @@ FROM shipments_d LEFT JOIN a USING (shipment_id) GROUP BY y
 UNION ALL SELECT 'payments', y, COUNT(*) FROM payments_d LEFT JOIN a USING (shipment_id) GROUP BY y
 UNION ALL SELECT 'shipment_status_log', y, COUNT(*) FROM l LEFT JOIN a USING (shipment_id) GROUP BY y
 """
+
+
+# --- build_trip_mart ---------------------------------------------------------------
+
+def build_trip_mart(spark: SparkSession, shipments: DataFrame, vehicles: DataFrame, drivers: DataFrame, routes: DataFrame,
+                    payments: DataFrame, path: str) -> DataFrame:
+    """Write one row a trip with its vehicle, driver, route and payments to ``path``, by month of start; read it back.
+
+    Trips without a start date are kept in a part of their own.
+    """
+    paid = payments.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid_amount"))
+    name = F.trim(F.regexp_replace("full_name", r"(?U)\s+", " "))
+    mart = (shipments.join(vehicles.select("vehicle_id", N.vehicle_type("type").alias("vehicle_type")), "vehicle_id", "left")
+            .join(drivers.select("driver_id", name.alias("driver_name")), "driver_id", "left")
+            .join(routes.select("route_id", N.route_type_or_trimmed("type").alias("route_type"), "distance_km"), "route_id", "left")
+            .join(paid, "shipment_id", "left")
+            .select("shipment_id", N.shipment_status_or_trimmed("status").alias("status"), "start_date", "end_date",
+                    "vehicle_id", "vehicle_type", "driver_id", "driver_name", "route_id", "route_type", "distance_km",
+                    F.coalesce("payments", F.lit(0)).alias("payments"),
+                    F.coalesce("paid_amount", F.lit(0)).cast("decimal(20,2)").alias("paid_amount")))
+    (mart.withColumn("start_month", F.date_format("start_date", "yyyy-MM"))
+     .write.partitionBy("start_month").parquet(path))
+    return spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
+
+
+def build_trip_mart_job(spark: SparkSession, base: str) -> DataFrame:
+    t = FleetTables(spark, base)
+    return build_trip_mart(spark, t.shipments, t.vehicles, t.drivers, t.routes, t.payments, work_path(spark, "trip_mart"))
+
+
+BUILD_TRIP_MART_SQL = f"""
+WITH {DISTINCT_FACTS},
+p AS (SELECT shipment_id, COUNT(*) AS payments, SUM(amount) AS paid FROM payments_d GROUP BY shipment_id)
+SELECT s.shipment_id, COALESCE({status_case('s.status')}, trim(s.status)) AS status, start_date, end_date, s.vehicle_id,
+  lower(trim(v.type)) AS vehicle_type, s.driver_id, trim(regexp_replace(d.full_name, '\\s+', ' ', 'g')) AS driver_name,
+  s.route_id, {route_type_case('r.type')} AS route_type, r.distance_km, COALESCE(payments, 0) AS payments,
+  CAST(COALESCE(paid, 0) AS DECIMAL(20,2)) AS paid_amount
+FROM shipments_d s LEFT JOIN vehicles v USING (vehicle_id) LEFT JOIN drivers d USING (driver_id)
+LEFT JOIN routes r USING (route_id) LEFT JOIN p USING (shipment_id)
+"""
