@@ -101,25 +101,48 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     # Items held by the same texts get the same answers, so one stands for all of a long list.
     sets = items.groupBy("entity").agg(F.bit_xor(F.xxhash64("_key")).alias("texts"), F.count(F.lit(1)).alias("n"))
     items = saved(items.join(sets.groupBy("texts", "n").agg(F.min("entity").alias("entity")), "entity")
-                  .select("_key", "size", "entity"), "items")
-    around = lambda all_: F.transform(all_, lambda w, i: F.struct(
-        F.xxhash64(w).alias("word"), F.xxhash64(F.slice(all_, F.greatest(i - 1, F.lit(1)), 5)).alias("among")))
-    places = holding.select("_key", F.inline(let(words, around)))
+                  .select("_key", "size", "entity", "n"), "items")
+    again = saved(_again_alone(items.where("n = 1"), holding, words)
+                  .union(_again_among_several(items.where("n > 1"), holding, words)), "again")
     counts = saved(found.select(F.explode(words).alias("w")).groupBy(F.xxhash64("w").alias("word"))
                    .agg(F.count(F.lit(1)).alias("all")), "words")
     total = counts.agg(F.coalesce(F.sum("all"), F.lit(1))).scalar()
     part = items.groupBy("entity").agg((F.sum("size") / total).alias("part"))
     share = F.log2(F.col("again") / F.col("all") / F.col("part")) / -F.log2("part")
-    telling = (items.join(places, "_key").groupBy("entity", "word")
-               .agg((F.count_distinct("among") - 1).alias("again")).where("again > 0")
-               .join(counts, "word").join(part.where("part < 1"), "entity").withColumn("share", share)
+    telling = (again.join(counts, "word").join(part.where("part < 1"), "entity").withColumn("share", share)
                .where(F.col("share") >= GENERALISED))
-    placed = (holding.select("_key", F.explode(matches(F.col("text"), WORD)).alias("w"))
-              .select("_key", "w.start", "w.end", F.xxhash64(F.lower("w.value")).alias("word")))
     shares = (items.join(telling.select("entity", "word", "share"), "entity").groupBy("_key", "word")
-              .agg(F.max("share").alias("share")))
-    return (placed.join(shares, ["_key", "word"]).groupBy("_key")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end", "share"))).alias("terms")))
+              .agg(F.max("share").alias("share")).groupBy("_key")
+              .agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("shares")))
+    placed = F.transform(matches(F.col("text"), WORD), lambda w: F.struct(
+        w["start"].alias("start"), w["end"].alias("end"),
+        F.try_element_at("shares", F.xxhash64(F.lower(w["value"]))).alias("share")))
+    return holding.join(shares, "_key").select("_key", F.filter(placed, lambda t: t["share"].isNotNull()).alias("terms"))
+
+
+def _places(words: Column) -> Column:
+    """Each different (word, among), a word and the two words on either side of it, sorted."""
+    return F.array_sort(F.array_distinct(let(words, lambda all_: F.transform(all_, lambda w, i: F.struct(
+        F.xxhash64(w).alias("word"), F.xxhash64(F.slice(all_, F.greatest(i - 1, F.lit(1)), 5)).alias("among"))))))
+
+
+def _again_alone(items: DataFrame, holding: DataFrame, words: Column) -> DataFrame:
+    """(entity, word, again) for items that one text holds, counted within the text."""
+    def counted(places: Column) -> Column:
+        first = F.filter(F.transform(places, lambda p, i: F.struct(p["word"].alias("word"), i.alias("at"))),
+                         lambda p: (p["at"] == 0) | (F.get(places, p["at"] - 1)["word"] != p["word"]))
+        return let(first, lambda f: F.transform(f, lambda p, i: F.struct(
+            p["word"].alias("word"),
+            (F.coalesce(F.get(f, i + 1)["at"], F.size(places)) - p["at"] - 1).cast("long").alias("again"))))
+
+    found = holding.join(items.select("_key", "entity"), "_key").select("entity", let(_places(words), counted).alias("c"))
+    return found.select("entity", F.inline(F.filter("c", lambda w: w["again"] > 0)))
+
+
+def _again_among_several(items: DataFrame, holding: DataFrame, words: Column) -> DataFrame:
+    """The same for items that several texts hold, in which near copies repeat the same places."""
+    return (holding.join(items.select("_key", "entity"), "_key").select("entity", F.inline(_places(words)))
+            .groupBy("entity", "word").agg((F.count_distinct("among") - 1).alias("again")).where("again > 0"))
 
 
 def with_private_data(docs: DataFrame) -> DataFrame:
@@ -137,8 +160,11 @@ def with_private_data(docs: DataFrame) -> DataFrame:
     base = F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"], F.lit(1.0)).cast(span))
     more = F.transform(F.coalesce("terms", F.array()), lambda t: F.struct(
         F.lit("term"), t["start"], t["end"], F.lit(None), t["share"]).cast(span))
-    return (found.join(terms, "_key", "left").withColumn("spans", F.concat(base, more))
-            .select(*[c for c in docs.columns if c != "spans"], "spans"))
+    columns = [c for c in docs.columns if c != "spans"]
+    # Only texts with personal data have terms, so the others need not be moved.
+    without = found.where(F.size("spans") == 0).select(*columns, F.array().cast(f"array<{span}>").alias("spans"))
+    return without.union(found.where(F.size("spans") > 0).join(terms, "_key", "left")
+                         .select(*columns, F.concat(base, more).alias("spans")))
 
 
 def sanitised(marked: DataFrame) -> DataFrame:
