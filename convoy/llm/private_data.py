@@ -122,8 +122,13 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
 
 def _places(words: Column) -> Column:
     """Each different (word, among), a word and the two words on either side of it, sorted."""
-    return F.array_sort(F.array_distinct(let(words, lambda all_: F.transform(all_, lambda w, i: F.struct(
-        F.xxhash64(w).alias("word"), F.xxhash64(F.slice(all_, F.greatest(i - 1, F.lit(1)), 5)).alias("among"))))))
+    def around(all_: Column) -> Column:
+        return F.array_sort(F.transform(all_, lambda w, i: F.struct(
+            F.xxhash64(w).alias("word"), F.xxhash64(F.slice(all_, F.greatest(i - 1, F.lit(1)), 5)).alias("among"))))
+
+    # Equal places are neighbours now; array_distinct would compare each with all others.
+    return let(let(words, around), lambda all_: F.filter(
+        all_, lambda p, i: F.coalesce(p != F.get(all_, i - 1), F.lit(True))))
 
 
 def _again_alone(items: DataFrame, holding: DataFrame, words: Column) -> DataFrame:
