@@ -1,7 +1,7 @@
 """Files that are the text of a known licence, whatever their layout.
 
 Both the known texts and the files are brought to one canonical form: lower
-case, no copyright lines, no punctuation, one spelling of words that have two,
+case, no copyright notices, no punctuation, one spelling of words that have two,
 and single spaces. Equal forms have equal digests, so a file is recognised by
 joining on the digest of its whole text.
 """
@@ -27,6 +27,7 @@ SPELLINGS = {
     "fulfil": "fulfill",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
     "non infringement": "noninfringement",
     "organisation": "organization",
     "programme": "program",
@@ -35,11 +36,16 @@ SPELLINGS = {
 }
 
 
+# A copyright notice ends with its paragraph, or where the licence itself begins.
+NOTICE = (r"(?s)(?:\bcopyright\s+(?:\(c\)|©|[0-9<\[{])|(?:\(c\)|©)\s*[0-9<\[{])"
+          r".*?(?=\n[^\S\n]*\n|\b(?:all\s+rights\s+reserved|everyone|licensed|permission|redistribution|this)\b|\z)")
+
+
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text; empty if only notices and punctuation are left."""
     out = F.lower(text)
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*+$", " ")
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*+$", " ")
+    out = F.regexp_replace(out, NOTICE, " ")
+    out = F.regexp_replace(out, r"all\s+rights\s+reserved", " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]++", " "))
     for other, chosen in SPELLINGS.items():
         out = F.regexp_replace(out, rf"\b{other}(?=s?\b)", chosen)

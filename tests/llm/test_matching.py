@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 
 import numpy as np
 import pandas as pd
@@ -143,6 +144,14 @@ def test_blocks_give_the_exact_neighbours():
         assert got.tolist() == pytest.approx(want[:toxicity.NEIGHBOURS])
 
 
+def test_every_licence_is_recognised_at_other_widths(spark):
+    known = licences.known_licences(spark)
+    rows = [(r["licence"], width, "\n\n".join(textwrap.fill(p, width) for p in re.split(r"\n\s*\n", r["text"])))
+            for r in known.collect() for width in (50, 60, 66, 72, 80, 100)]
+    found = licences.with_licence(spark.createDataFrame(rows, "name string, width int, text string"), known)
+    assert [(r["name"], r["width"]) for r in found.where("not (name <=> licence)").collect()] == []
+
+
 def test_licences_in_any_layout(spark, odd_docs, no_docs):
     known = licences.known_licences(spark)
     texts = {r["licence"]: r["text"] for r in known.collect()}
