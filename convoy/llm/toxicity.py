@@ -1,7 +1,7 @@
 """Toxicity of a text, voted by the labelled examples most like it.
 
-Examples and texts are TF-IDF vectors over the terms that differ between toxic
-and other examples. The nearest examples by cosine come from an inverted index
+Examples and texts are TF-IDF vectors over all terms of the examples, in which
+terms that differ between toxic and other examples weigh more. The nearest examples by cosine come from an inverted index
 whose blocks of examples each know the greatest weight of every term: blocks
 are read in order of the greatest cosine they could hold, until none left could
 change the result, so the neighbours are exact. Their votes count by closeness
@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from statistics import NormalDist
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,8 @@ from convoy.llm.tables import documents, saved
 
 WORD = re.compile(r"\w+")
 STEM = 4
-NEIGHBOURS, BLOCK = 20, 64
+NEIGHBOURS, BLOCK = 20, 256
+LEAST_SAY = 0.01
 
 
 def term_counts(text: str | None, wanted=None) -> dict[str, int]:
@@ -44,57 +44,91 @@ def term_counts(text: str | None, wanted=None) -> dict[str, int]:
     return terms
 
 
-def listed_terms(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: [{"term": w, "n": n} for w, n in term_counts(t).items()])
+def listed_terms(texts: pd.Series) -> pd.DataFrame:
+    counted = [term_counts(t) for t in texts]
+    return pd.DataFrame({"words": [list(c) for c in counted], "counts": [list(c.values()) for c in counted]})
+
+
+def term_weights(examples: Iterable[tuple[int, Iterable[str]]]) -> dict[str, float]:
+    """The weight of every term of ``examples``, pairs of a label (0 or 1) and distinct terms.
+
+    It is the inverse document frequency times the correlation of term and
+    label, to which ``LEAST_SAY`` is added so that no term is without weight.
+    The most common terms come first.
+    """
+    held, toxic, n, n_toxic = Counter(), Counter(), 0, 0
+    for label, terms in examples:
+        terms = list(terms)
+        held.update(terms)
+        n, n_toxic = n + 1, n_toxic + label
+        if label:
+            toxic.update(terms)
+    ordered = sorted(held, key=lambda t: (-held[t], t))
+    df, a = (np.array([c[t] for t in ordered], float) for c in (held, toxic))
+    # Yates's correction, without which terms seen once or twice would seem to tell.
+    off = np.maximum(np.abs(a * n - df * n_toxic) - n / 2, 0)
+    correlation = off / np.sqrt(np.maximum(df * (n - df) * n_toxic * (n - n_toxic), 1))
+    return dict(zip(ordered, ((np.log((1 + n) / (1 + df)) + 1) * (LEAST_SAY + correlation)).tolist()))
+
+
+def _arrays(vector: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(vector, np.int64, len(vector)), np.fromiter(vector.values(), float, len(vector))
 
 
 class ExampleIndex:
-    """Labelled examples by term, in blocks that know their greatest weights."""
-
-    def __init__(self, terms: dict[str, float], examples: list[tuple[int, int, dict[str, int]]]):
-        self.place = {t: i for i, t in enumerate(sorted(terms))}
-        self.idf = np.array([terms[t] for t in sorted(terms)])
-        # Examples with the same leading terms stand together, so blocks differ.
-        vectors = sorted(((self.vector(c), y, i) for i, y, c in examples),
-                         key=lambda v: (sorted(v[0].items(), key=lambda x: (-x[1], x[0])), v[2]))
-        self.ids = np.array([i for _, _, i in vectors], np.int64)
-        self.toxic = np.array([y for _, y, _ in vectors], float)
+    """Labelled examples by term, in blocks that know their greatest weights.
+
+    ``terms`` has the weight of each term, ``examples`` their ids, labels and counts of terms.
+    """
+
+    def __init__(self, terms: dict[str, float], examples: Iterable[tuple[int, int, dict[str, int]]]):
+        self.place = {t: i for i, t in enumerate(terms)}
+        self.weight = np.array(list(terms.values()))
+        # Examples with the same leading terms, as of one language, stand together, so blocks differ.
+        vectors = sorted(((i, y, *_arrays(self.vector(c))) for i, y, c in examples),
+                         key=lambda v: (np.sort(v[2])[:8].tolist(), v[0]))
+        self.ids = np.array([v[0] for v in vectors], np.int64)
+        self.toxic = np.array([v[1] for v in vectors], float)
         self.blocks = -(-len(vectors) // BLOCK)
+        held = np.concatenate([np.zeros(0, np.int64), *[v[2] for v in vectors]])
+        owner = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
+        order = np.argsort(held, kind="stable")
+        self.owner, self.weights = owner[order], np.concatenate([np.zeros(0), *[v[3] for v in vectors]])[order]
+        # Entries of a term stand together, block after block; ``edges`` has where each block begins.
+        cell = held[order] * self.blocks + self.owner // BLOCK
+        starts = np.searchsorted(cell, np.arange(len(terms) * self.blocks + 1))
+        self.edges = np.stack([starts[b:][:len(terms) * self.blocks:max(self.blocks, 1)]
+                               for b in range(self.blocks + 1)], 1).astype(np.int32)
         self.greatest = np.zeros((len(terms), self.blocks))
-        postings: dict[tuple[int, int], list] = {}
-        for at, (vector, _, _) in enumerate(vectors):
-            for term, w in vector.items():
-                self.greatest[term, at // BLOCK] = max(self.greatest[term, at // BLOCK], w)
-                postings.setdefault((at // BLOCK, term), []).append((at % BLOCK, w))
-        self.postings = {k: (np.array([a for a, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
-        empty = np.array([not v for v, _, _ in vectors], bool)
+        np.maximum.at(self.greatest.reshape(-1), cell, self.weights)
+        empty = np.array([not len(v[2]) for v in vectors], bool)
         self.usual = (self.toxic[empty].sum() + self.toxic.mean()) / (empty.sum() + 1) if len(vectors) else 0.0
         self.curve = (1.0, 0.0)
-        self.curve = self._fitted([self.vote(v, skip=at)[0] for at, (v, _, _) in enumerate(vectors)])
+        self.curve = self._fitted([self.vote(dict(zip(v[2].tolist(), v[3].tolist())), skip=at)[0]
+                                   for at, v in enumerate(vectors)])
 
     def vector(self, counts: dict[str, int]) -> dict[int, float]:
-        own = {self.place[t]: (1 + np.log(n)) for t, n in counts.items() if t in self.place}
-        own = {i: w * self.idf[i] for i, w in own.items()}
-        norm = np.sqrt(sum(w * w for w in own.values()))
-        return {i: float(w / norm) for i, w in own.items()}
+        places, n = _arrays({self.place[t]: n for t, n in counts.items() if t in self.place})
+        weights = (1 + np.log(n)) * self.weight[places]
+        return dict(zip(places.tolist(), (weights / np.sqrt(weights @ weights)).tolist())) if len(places) else {}
 
     def nearest(self, vector: dict[int, float], skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and places of the nearest examples, ties by place; only those with a term in common."""
-        terms = list(vector)
-        bounds = np.array([vector[t] for t in terms]) @ self.greatest[terms]
+        terms, own = _arrays(vector)
+        bounds, edges = own @ self.greatest[terms], self.edges[terms]
         best, places = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
+        waiting, group = np.argsort(-bounds, kind="stable"), 1
+        while len(waiting):
             # The margin covers rounding in sums that are taken in another order.
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < best[-1] - 1e-9:
-                break
-            cosines = np.zeros(BLOCK)
-            for t in terms:
-                if (block, t) in self.postings:
-                    at, w = self.postings[block, t]
-                    cosines[at] += vector[t] * w
-            at = np.flatnonzero(cosines) + block * BLOCK
-            at = at[at != skip]
-            best, places = np.r_[best, cosines[at % BLOCK]], np.r_[places, at]
+            least = best[-1] - 1e-9 if len(best) == NEIGHBOURS else 0
+            waiting = waiting[(bounds[waiting] > 0) & (bounds[waiting] >= least)]
+            now, waiting, group = waiting[:group], waiting[group:], 2 * group
+            first, n = edges[:, now].ravel(), (edges[:, now + 1] - edges[:, now]).ravel()
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            cosines = np.bincount(self.owner[at], np.repeat(np.repeat(own, len(now)), n) * self.weights[at], len(self.ids))
+            at = np.flatnonzero(cosines)
+            at = at[(at != skip) & (cosines[at] >= least)]
+            best, places = np.concatenate([best, cosines[at]]), np.concatenate([places, at])
             order = np.lexsort((places, -np.round(best, 9)))[:NEIGHBOURS]
             best, places = best[order], places[order]
         return best, places
@@ -136,32 +170,22 @@ def learned_examples(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Ex
     labelled = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     chosen = saved(labelled.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
                    .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "chosen")
-    listed = F.pandas_udf(listed_terms, "array<struct<term:string,n:int>>")
+    listed = F.pandas_udf(listed_terms, "words array<string>, counts array<int>")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    terms = saved(texts.select("doc_id", "toxic", listed("text").alias("terms"))
-                  .dropDuplicates(["doc_id"]), "examples")
-    size = terms.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    n, toxic = float(size["n"]), float(size["toxic"])
-    a, b = F.col("a"), F.col("df") - F.col("a")
-    off = F.greatest(F.abs(a * (n - toxic - b) - b * (toxic - a)) - n / 2, F.lit(0.0))
-    chi2 = n * off * off / ((a + b) * (n - a - b) * max(toxic * (n - toxic), 1))
-    tested = saved(terms.select("toxic", F.explode("terms.term").alias("term"))
-                   .groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("toxic").alias("a"))
-                   .where((F.col("df") >= max(3, n / 500)) & (F.col("df") < n)), "terms")
-    # So strict that, of all terms tested, about one that doesn't differ may pass.
-    least = NormalDist().inv_cdf(1 - 0.5 / max(tested.count(), 2)) ** 2
-    telling = tested.where(chi2 >= least)
-    idf = {r["term"]: float(np.log((1 + n) / (1 + r["df"])) + 1) for r in telling.select("term", "df").collect()}
-    own = F.filter("terms", lambda t: t["term"].isin(list(idf)))
-    return ExampleIndex(idf, [(r["doc_id"], r["toxic"], {t["term"]: t["n"] for t in r["own"]})
-                              for r in terms.select("doc_id", "toxic", own.alias("own")).collect()])
+    rows = (texts.select("doc_id", "toxic", listed("text").alias("terms")).dropDuplicates(["doc_id"])
+            .select("doc_id", F.col("toxic").cast("int"), "terms.words", "terms.counts").toArrow())
+    # Arrow keeps the terms small; they are unpacked example by example.
+    each = lambda: ([row[c][0].as_py() for c in row.column_names]
+                    for row in (rows.slice(i, 1) for i in range(rows.num_rows)))
+    weights = term_weights((toxic, words) for _, toxic, words, _ in each())
+    return ExampleIndex(weights, ((i, toxic, dict(zip(words, counts))) for i, toxic, words, counts in each()))
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples.
 
-    A text without any telling term, such as an empty or missing one, gets the
-    rate of toxic texts among such examples. Without examples every score is a
+    A text that shares no term with any example, such as an empty or missing one,
+    gets the rate of toxic texts among such examples. Without examples every score is a
     half or less. Equal texts get equal scores. An empty table gives an empty
     result. Columns named as the new ones are replaced.
     """
