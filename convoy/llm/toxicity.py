@@ -1,7 +1,7 @@
 """Toxicity of a text, voted by the labelled examples most like it.
 
-Examples and texts are TF-IDF vectors over all terms of the examples, in which
-terms that differ between toxic and other examples weigh more. The nearest examples by cosine come from an inverted index
+Examples and texts are TF-IDF vectors in which a term weighs the more, the more
+it differs between toxic and other examples. The nearest examples by cosine come from an inverted index
 whose blocks of examples each know the greatest weight of every term: blocks
 are read in order of the greatest cosine they could hold, until none left could
 change the result, so the neighbours are exact. Their votes count by closeness
@@ -25,7 +25,8 @@ from convoy.llm.tables import documents, saved
 WORD = re.compile(r"\w+")
 STEM = 4
 NEIGHBOURS, BLOCK = 20, 256
-LEAST_SAY = 0.01
+# Terms whose correlation with the label is below so many standard errors are left out.
+LEAST_ERRORS = 1.5
 
 
 def term_counts(text: str | None, wanted=None) -> dict[str, int]:
@@ -50,11 +51,11 @@ def listed_terms(texts: pd.Series) -> pd.DataFrame:
 
 
 def term_weights(examples: Iterable[tuple[int, Iterable[str]]]) -> dict[str, float]:
-    """The weight of every term of ``examples``, pairs of a label (0 or 1) and distinct terms.
+    """Weights of the terms of ``examples``, pairs of a label (0 or 1) and distinct terms.
 
-    It is the inverse document frequency times the correlation of term and
-    label, to which ``LEAST_SAY`` is added so that no term is without weight.
-    The most common terms come first.
+    A weight is the inverse document frequency times the correlation of term and
+    label. Terms that show next to none are left out: they are mostly common
+    words, which would take most of the time. The most common terms come first.
     """
     held, toxic, n, n_toxic = Counter(), Counter(), 0, 0
     for label, terms in examples:
@@ -68,7 +69,8 @@ def term_weights(examples: Iterable[tuple[int, Iterable[str]]]) -> dict[str, flo
     # Yates's correction, without which terms seen once or twice would seem to tell.
     off = np.maximum(np.abs(a * n - df * n_toxic) - n / 2, 0)
     correlation = off / np.sqrt(np.maximum(df * (n - df) * n_toxic * (n - n_toxic), 1))
-    return dict(zip(ordered, ((np.log((1 + n) / (1 + df)) + 1) * (LEAST_SAY + correlation)).tolist()))
+    weights = (np.log((1 + n) / (1 + df)) + 1) * correlation
+    return {ordered[i]: float(weights[i]) for i in np.flatnonzero(correlation * n ** 0.5 >= LEAST_ERRORS)}
 
 
 def _arrays(vector: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +119,7 @@ class ExampleIndex:
         terms, own = _arrays(vector)
         bounds, edges = own @ self.greatest[terms], self.edges[terms]
         best, places = np.zeros(0), np.zeros(0, np.int64)
-        waiting, group = np.argsort(-bounds, kind="stable"), 1
+        waiting, group = np.argsort(-bounds, kind="stable"), 4
         while len(waiting):
             # The margin covers rounding in sums that are taken in another order.
             least = best[-1] - 1e-9 if len(best) == NEIGHBOURS else 0
@@ -128,6 +130,8 @@ class ExampleIndex:
             cosines = np.bincount(self.owner[at], np.repeat(np.repeat(own, len(now)), n) * self.weights[at], len(self.ids))
             at = np.flatnonzero(cosines)
             at = at[(at != skip) & (cosines[at] >= least)]
+            if len(at) > NEIGHBOURS:
+                at = at[cosines[at] >= np.partition(cosines[at], -NEIGHBOURS)[-NEIGHBOURS] - 1e-9]
             best, places = np.concatenate([best, cosines[at]]), np.concatenate([places, at])
             order = np.lexsort((places, -np.round(best, 9)))[:NEIGHBOURS]
             best, places = best[order], places[order]
@@ -184,7 +188,7 @@ def learned_examples(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Ex
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples.
 
-    A text that shares no term with any example, such as an empty or missing one,
+    A text that shares no such term with an example, as an empty or missing one,
     gets the rate of toxic texts among such examples. Without examples every score is a
     half or less. Equal texts get equal scores. An empty table gives an empty
     result. Columns named as the new ones are replaced.
