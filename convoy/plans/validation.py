@@ -249,32 +249,36 @@ def validate_table(name: str, rows: DataFrame, loaded_parents: dict[str, DataFra
     return out.select(*SCHEMAS[name].fieldNames(), "rules")
 
 
+def loaded_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The accepted rows of a table that ``load_fleet_tables`` wrote to ``path``."""
+    return spark.read.schema(clean_schema(name)).parquet(f"{path}/{name}/accepted=true")
+
+
 def load_fleet_tables(spark: SparkSession, raw: dict[str, DataFrame], path: str) -> DataFrame:
     """Validate and load the six core tables into ``path``.
 
     Parents load first, so a reference is good only when its parent row was
-    itself loaded. Writes ``clean/<table>`` (typed, NOT NULL where the rules
-    require) and ``quarantine/<table>`` (the row as sent, trimmed, with the
-    rules it broke). Returns per-table read / loaded / rejected counts.
+    itself loaded. Each table is written once, as ``<table>/accepted=true``
+    (read it with ``loaded_table``) and ``<table>/accepted=false`` (the row as
+    sent, trimmed, with ``rules``, those it broke). Returns per-table read /
+    loaded / rejected counts.
     """
     loaded: dict[str, DataFrame] = {}
     stats = []
     for name in CORE_TABLES:
-        distinct_rows = drop_exact_copies(raw[name])
-        checked = validate_table(name, _prepare(name, distinct_rows), loaded)
-        checked.write.mode("errorifexists").parquet(f"{path}/checked/{name}")
-        checked = spark.read.parquet(f"{path}/checked/{name}")
-        good = checked.where(F.size("rules") == 0).drop("rules")
-        good.write.mode("errorifexists").parquet(f"{path}/clean/{name}")
-        checked.where(F.size("rules") > 0).write.mode("errorifexists").parquet(f"{path}/quarantine/{name}")
-        loaded[name] = spark.read.schema(clean_schema(name)).parquet(f"{path}/clean/{name}")
-        counts = checked.agg(F.count(F.lit(1)).alias("distinct_rows"),
-                             F.count(F.when(F.size("rules") == 0, F.lit(1))).alias("rows_loaded"))
-        read = raw[name].agg(F.count(F.lit(1)).alias("rows_read"))
-        stats.append(read.withColumn("table_name", F.lit(name))
-                     .join(counts.withColumn("table_name", F.lit(name)), "table_name")
-                     .select("table_name", "rows_read", "rows_loaded",
-                             (F.col("distinct_rows") - F.col("rows_loaded")).alias("rows_rejected")))
+        checked = validate_table(name, _prepare(name, drop_exact_copies(raw[name])), loaded)
+        accepted = F.size("rules") == 0
+        checked.withColumn("accepted", accepted).write.partitionBy("accepted").parquet(f"{path}/{name}")
+        # Both folders exist, also where no row belongs in one of them.
+        for part in ("true", "false"):
+            spark.createDataFrame([], checked.schema).write.mode("append").parquet(f"{path}/{name}/accepted={part}")
+        loaded[name] = loaded_table(spark, path, name)
+        written = spark.read.schema(checked.schema.add("accepted", "boolean")).parquet(f"{path}/{name}")
+        counts = written.agg(F.lit(name).alias("table_name"), F.count_if("accepted").alias("rows_loaded"),
+                             F.count_if(~F.col("accepted")).alias("rows_rejected"))
+        read = raw[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"))
+        stats.append(read.join(counts, "table_name")
+                     .select("table_name", "rows_read", "rows_loaded", "rows_rejected"))
     return union_all(*stats)
 
 
