@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.llm.decontamination import STEP, _mixed, run_hashes, word_hashes
-from convoy.llm.tables import documents, saved, small_parts
+from convoy.llm.tables import documents, saved, text_slices
 
 SHINGLE = 5
 COORDINATES, BAND = 128, 4
@@ -32,6 +33,8 @@ SIMILAR = 0.8
 DARTS = COORDINATES * (np.log(COORDINATES) + 6)
 # Texts of a band are compared in blocks of so many runs, each text counting as some more.
 BLOCK_RUNS, TEXT_RUNS = 1 << 20, 256
+# Texts are signed in parts of at most so many, and of about so many bytes.
+TEXTS, PART_BYTES = 512, 1 << 20
 TEXT_KEY = "xxhash64(coalesce(text, ''))"
 
 
@@ -85,21 +88,27 @@ def signatures(runs: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     return out.reshape(texts, COORDINATES)
 
 
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(values))
+
+
 def _signed(weighted: bool):
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only a few texts at a time are unpacked, as a worker keeps the memory that it once took.
         for batch in batches:
             at = 0
-            for texts in small_parts(batch["text"]):
-                runs, owners = shingles(texts, weighted)
+            for texts in (part for start in range(0, len(batch), TEXTS)
+                          for part in text_slices(batch["text"].slice(start, TEXTS), PART_BYTES)):
+                runs, owners = shingles(texts.to_pylist(), weighted)
                 names = signatures(runs, owners, len(texts))
                 keys = np.zeros((len(texts), COORDINATES // BAND), np.uint64)
                 for i in range(BAND):
                     keys = keys * STEP + names[:, i::BAND]
                 keys = _mixed(keys + np.arange(keys.shape[1], dtype=np.uint64)).view(np.int64)
-                ends = np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1]
-                sets = np.split((runs >> np.uint64(32)).astype(np.uint32).view(np.int32), ends)
-                yield pd.DataFrame({"id": batch["id"].to_numpy()[at:at + len(texts)], "bands": list(keys),
-                                    "runs": sets})
+                sets = (runs >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(at, len(texts)), _lists(keys.reshape(-1), np.full(len(texts), keys.shape[1])),
+                     _lists(sets, np.bincount(owners, minlength=len(texts)))], ["id", "bands", "runs"])
                 at += len(texts)
     return signed
 
@@ -198,7 +207,7 @@ def near_copies(docs: DataFrame, weighted: bool = False) -> DataFrame:
     pairs with a Jaccard similarity of at least ``SIMILAR``. Texts without words
     are near copies of nothing. Missing texts count as empty ones.
     """
-    signed = saved(docs.select(F.expr(TEXT_KEY).alias("id"), "text").mapInPandas(
+    signed = saved(docs.select(F.expr(TEXT_KEY).alias("id"), "text").mapInArrow(
         _signed(weighted), "id long, bands array<long>, runs array<int>"), "signatures")
     sets = signed.where(F.size("runs") > 0).dropDuplicates(["id"])
     rows = sets.select("id", (F.size("runs") + TEXT_RUNS).cast("long").alias("weight"), F.explode("bands").alias("band"))

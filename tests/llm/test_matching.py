@@ -4,6 +4,7 @@ import textwrap
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from convoy.llm import decontamination, licences, near_duplicates, toxicity
@@ -162,3 +163,13 @@ def test_licences_in_any_layout(spark, odd_docs, no_docs):
     assert found.where("not (name <=> licence)").count() == 0
     assert licences.with_licence(odd_docs, known).where("licence is not null").count() == 0
     assert licences.with_licence(no_docs, known).count() == 0
+
+
+def test_only_a_few_texts_are_unpacked_at_a_time(monkeypatch):
+    batch = pa.record_batch({"id": pa.array(range(2000)), "text": [f"text {i}" if i % 9 else None for i in range(2000)]})
+    sizes, shingles = [], near_duplicates.shingles
+    monkeypatch.setattr(near_duplicates, "shingles", lambda texts, weighted: sizes.append(len(texts)) or shingles(texts, weighted))
+    signed = pa.Table.from_batches(near_duplicates._signed(False)(iter([batch])))
+    assert max(sizes) <= 512
+    assert signed["id"].to_pylist() == list(range(2000))
+    assert [len(runs) for runs in signed["runs"].to_pylist()] == [int(i % 9 > 0) for i in range(2000)]
