@@ -1,55 +1,29 @@
 """One alert per vehicle when streamed service inserts push its running
 maintenance total over the spending threshold.
 
-The running total is per-vehicle state kept by ``applyInPandasWithState``:
-each micro-batch hands a vehicle's new inserts (in change order) to a
-vectorised cumulative sum that starts from the stored state. Vehicles over
-the threshold on their stored services alone are reported from the stored
-totals directly and never alert again in the stream.
+What each micro-batch adds to a vehicle's total is appended to a table, along
+with the insert that first took the total over the threshold. The next
+micro-batch starts from the sums of that table. Its first rows are the totals
+of the stored services; vehicles over the threshold on these alone are
+reported with no insert and never alert again in the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from convoy.functions import normalize as N
-from convoy.operators.fragments import union_all
+from convoy.operators.sequence import carried_before
 from convoy.plans.finance import cost_by_vehicle
-from convoy.streaming.runner import append_to_files, event_time, read_stream, run_until_caught_up
+from convoy.streaming.runner import event_time, read_stream, run_until_caught_up
 
 ALERT_SCHEMA = "vehicle_id long, change_id long, crossed_at timestamp_ntz, total_after decimal(20,2)"
-STATE_SCHEMA = "total string, alerted boolean"
-
-
-def _crossings(threshold: Decimal):
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames)).sort_values(["changed_at", "change_id"], ignore_index=True)
-        if state.exists:
-            total_s, alerted = state.get
-            total = Decimal(total_s)
-        else:
-            opening = rows["opening_total"].iloc[0]
-            total = Decimal(0) if pd.isna(opening) else Decimal(opening)
-            alerted = total > threshold
-        costs = rows["cost"].map(Decimal)
-        running = total + costs.cumsum() if len(costs) else pd.Series(dtype=object)
-        out = []
-        if not alerted:
-            over = running[running > threshold]
-            if len(over):
-                i = over.index[0]
-                out.append({"vehicle_id": key[0], "change_id": rows.loc[i, "change_id"],
-                            "crossed_at": rows.loc[i, "changed_at"], "total_after": running[i]})
-                alerted = True
-        state.update((str(running.iloc[-1] if len(running) else total), alerted))
-        yield pd.DataFrame(out, columns=["vehicle_id", "change_id", "crossed_at", "total_after"])
-    return step
+SPENDING_SCHEMA = f"{ALERT_SCHEMA}, spent decimal(20,2), epoch long"
+# The epoch of the stored totals; a stream's own begin at 0.
+STORED = -1
 
 
 def threshold_value(limits: DataFrame) -> Decimal | None:
@@ -59,35 +33,63 @@ def threshold_value(limits: DataFrame) -> Decimal | None:
     return None if row is None else row["threshold"]
 
 
-def spend_alert_stream(changes: DataFrame, stored_totals: DataFrame, threshold: Decimal,
-                       dedupe_delay: str = "1 day") -> DataFrame:
-    """Streaming first crossing per vehicle of the threshold by its running total."""
-    inserts = (event_time(changes, "changed_at", dedupe_delay)
-               .dropDuplicatesWithinWatermark(["change_id"])
-               .where((N.change_op("op") == "INSERT") & F.col("vehicle_id").isNotNull()
-                      & F.col("cost").isNotNull())
-               .select("change_id", "vehicle_id", "changed_at", "cost"))
-    # Stream-static join: each insert carries its vehicle's stored total.
-    with_opening = inserts.join(stored_totals, "vehicle_id", "left")
-    return (with_opening.groupBy("vehicle_id")
-            .applyInPandasWithState(_crossings(threshold), ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+def stored_spending(maintenance: DataFrame, threshold: Decimal) -> DataFrame:
+    """Each vehicle's total of stored services, which is an alert if it is over the threshold."""
+    total = F.coalesce("cost", F.lit(0)).cast("decimal(20,2)")
+    return cost_by_vehicle(maintenance).select(
+        "vehicle_id", F.lit(None).cast("long").alias("change_id"),
+        F.lit(None).cast("timestamp_ntz").alias("crossed_at"),
+        F.when(total > F.lit(threshold), total).alias("total_after"), total.alias("spent"))
+
+
+def new_spending(inserts: DataFrame, earlier: DataFrame, threshold: Decimal) -> DataFrame:
+    """What ``inserts`` add to each vehicle's total, and the first of them that takes it over the threshold.
+
+    ``earlier`` has the spending up to here; a vehicle with an alert there gets no other.
+    """
+    totals = earlier.groupBy("vehicle_id").agg(F.sum("spent").alias("total"),
+                                               (F.count("total_after") > 0).alias("alerted"))
+    placed = inserts.withColumn("place", F.struct("changed_at", "change_id"))
+    running = (carried_before(placed, ["vehicle_id"], "place", F.to_date("changed_at"), sums={"before": "cost"})
+               .join(totals, "vehicle_id", "left"))
+    after = (F.coalesce("total", F.lit(0)) + F.col("before") + F.col("cost")).cast("decimal(20,2)")
+    crosses = (after > F.lit(threshold)) & ~F.coalesce("alerted", F.lit(False))
+    return (running.groupBy("vehicle_id")
+            .agg(F.min(F.when(crosses, F.struct("place", after.alias("total_after")))).alias("first"),
+                 F.sum("cost").cast("decimal(20,2)").alias("spent"))
+            .select("vehicle_id", "first.place.change_id", F.col("first.place.changed_at").alias("crossed_at"),
+                    "first.total_after", "spent"))
 
 
 def stream_vehicle_spend_alerts(spark: SparkSession, maintenance: DataFrame, limits: DataFrame,
-                                source: str, out: str, checkpoint: str,
-                                files_per_batch: int | None = None) -> DataFrame:
-    """Run the alert stream over what has arrived; return stored-total alerts and streamed crossings."""
+                                source: str, out: str, checkpoint: str, files_per_batch: int | None = None,
+                                dedupe_delay: str = "1 day") -> DataFrame:
+    """Take in the changes that have arrived and return all alerts so far.
+
+    Stored services count as they were when the stream first ran.
+    """
     threshold = threshold_value(limits)
     if threshold is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
-    stored = cost_by_vehicle(maintenance).select("vehicle_id", F.col("cost").alias("opening_total"))
-    stored = stored.checkpoint(eager=True)
-    changes = read_stream(spark, "maintenance_changes", source, files_per_batch)
-    run_until_caught_up(append_to_files(spend_alert_stream(changes, stored, threshold), out, checkpoint))
-    already = (stored.where(F.col("opening_total") > F.lit(threshold))
-               .select("vehicle_id", F.lit(None).cast("long").alias("change_id"),
-                       F.lit(None).cast("timestamp_ntz").alias("crossed_at"),
-                       F.col("opening_total").cast("decimal(20,2)").alias("total_after")))
-    streamed = spark.read.schema(ALERT_SCHEMA).parquet(out)
-    return union_all(already, streamed)
+    spark.createDataFrame([], SPENDING_SCHEMA).write.mode("append").parquet(out)
+
+    def spending() -> DataFrame:
+        # An epoch that was tried again has written the same rows twice.
+        return spark.read.schema(SPENDING_SCHEMA).parquet(out).dropDuplicates(["vehicle_id", "epoch"])
+
+    def add(rows: DataFrame, epoch: int) -> None:
+        rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(out)
+
+    def add_batch(batch: DataFrame, epoch: int) -> None:
+        # Kept, as the state that tells copies must be asked only once.
+        add(new_spending(batch.checkpoint(eager=True), spending().where(F.col("epoch") < epoch), threshold), epoch)
+
+    if spending().where(F.col("epoch") == STORED).isEmpty():
+        add(stored_spending(maintenance, threshold), STORED)
+    inserts = (event_time(read_stream(spark, "maintenance_changes", source, files_per_batch), "changed_at", dedupe_delay)
+               .dropDuplicatesWithinWatermark(["change_id"])
+               .where((N.change_op("op") == "INSERT") & F.col("vehicle_id").isNotNull() & F.col("cost").isNotNull())
+               .select("change_id", "vehicle_id", "changed_at", "cost"))
+    run_until_caught_up(inserts.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
+                        .trigger(availableNow=True).start())
+    return spending().where("total_after IS NOT NULL").select("vehicle_id", "change_id", "crossed_at", "total_after")
