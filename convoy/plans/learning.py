@@ -22,6 +22,8 @@ from convoy.plans.maintenance import changes_with_op
 from convoy.sources.tables import FleetTables
 
 SEED = 7
+# Trees are grown over rows kept in memory, a few kilobytes each; a task holds so many.
+ROWS_PER_TASK = 50_000
 
 
 # --- predict_service_cost ---------------------------------------------------------
@@ -97,9 +99,9 @@ def fit_cost_model(training: DataFrame) -> tuple[PipelineModel, float, float]:
     the mean come true: 1 is in full, 0 not at all.
     """
     time = F.unix_micros(F.col("maintenance_date").cast("timestamp"))
-    mean, newest = training.agg(F.avg("label"), F.percentile_approx(time, 0.8)).first()
+    rows, mean, newest = training.agg(F.count("label"), F.avg("label"), F.percentile_approx(time, 0.8)).first()
     recent = F.coalesce(time > F.lit(newest), F.lit(False))
-    model = cost_pipeline().fit(training.where(~recent))
+    model = cost_pipeline().fit(training.where(~recent).repartition(1 + rows // ROWS_PER_TASK))
     trust = (model.transform(training.where(recent))
              .agg(F.regr_slope(F.col("label") - mean, F.col("prediction") - mean)).first()[0])
     return model, mean, min(max(trust or 0.0, 0.0), 1.0)

@@ -70,3 +70,21 @@ def test_risk_scores_only_vehicles_under_the_limit(spark):
     out = learning.vehicle_alert_risk_job(spark, data_dir())
     assert out.where("headroom < 0").count() == 0
     assert out.where("risk < 0 OR risk > 1").count() == 0
+
+
+def test_trees_are_grown_over_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 200, raising=False)
+    parts, pipeline = [], learning.cost_pipeline()
+
+    class Watched:
+        def fit(self, rows):
+            parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+            return pipeline.fit(rows)
+
+    monkeypatch.setattr(learning, "cost_pipeline", Watched)
+    services = spark.range(2000).selectExpr(
+        "id AS maintenance_id", "id % 20 AS vehicle_id", "cast(id % 7 AS decimal(10,2)) AS cost", "'oil' AS description",
+        "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(cast(id div 4 AS int)) AS maintenance_date")
+    vehicles = spark.range(20).selectExpr("id AS vehicle_id", "'Van' AS type", "5 AS capacity")
+    learning.fit_cost_model(learning.cost_training_rows(services, vehicles))
+    assert 1500 < sum(parts) < 2000 and max(parts) <= 220
