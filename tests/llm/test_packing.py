@@ -26,6 +26,32 @@ def test_words_encoded_once_give_the_tokenizers_ids(tokenizer):
         assert got == [plain.encode(t, add_special_tokens=False).ids for t in group]
 
 
+def test_any_mix_of_words_signs_and_spaces_gives_the_tokenizers_ids(tokenizer):
+    import pyarrow as pa
+    plain, encoder, rng = Tokenizer.from_str(tokenizer), packing.ByteEncoder(tokenizer), np.random.default_rng(7)
+    signs = ["a", "It", "é", "ñ", "ж", "e\u0301", "'s", "'", "7", ".", "!!", "-", "\n", "\r", "\t", "\xa0", "\u2003", "×", "中", " ", " ", " "]
+    for _ in range(20):
+        texts = ["".join(rng.choice(signs, rng.integers(1, 12))) for _ in range(200)]
+        got = [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(pa.array(texts))]
+        assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_known_word_is_not_encoded_again_before_another_sign(tokenizer):
+    import pyarrow as pa
+    encoder = packing.ByteEncoder(tokenizer)
+    encoder.encode(pa.array(["some known words"]))
+    plain, sent = encoder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    encoder.encode(pa.array(["some words, known. some known! words?"]))
+    assert sorted(sent) == [" some", "!", ",", ".", "?"]
+
+
 def test_windows_hold_every_part_once_and_are_nearly_full():
     rng = np.random.default_rng(3)
     for n in (0, 1, 2, 7, 2000):
